@@ -17,13 +17,13 @@ multiply lines, which reconciliation reports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.delivery import day_count, is_delivered_order, is_late, missed_sla
-from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.joins import fits_broadcast
 
 FACT_COLUMNS: tuple[str, ...] = (
     "order_item_sk", "order_nk", "order_item_nk", "product_sk", "customer_sk", "seller_sk",
@@ -41,11 +41,26 @@ STAR_VIEW_COLUMNS: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class Dimensions:
+    """The five dimensions of one build.
+
+    ``lookup`` broadcasts a projection of a dimension when a row count has
+    shown that dimension to be small; the count runs once per dimension.
+    """
+
     date: DataFrame
     geography: DataFrame
     customer: DataFrame
     product: DataFrame
     seller: DataFrame
+    _fits: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def lookup(self, name: str, projection: DataFrame) -> DataFrame:
+        if name == "date":
+            # Bounded by its calendar span, so always broadcast.
+            return F.broadcast(projection)
+        if name not in self._fits:
+            self._fits[name] = fits_broadcast(getattr(self, name))
+        return F.broadcast(projection) if self._fits[name] else projection
 
 
 def delivered_orders(order_headers: DataFrame) -> DataFrame:
@@ -127,11 +142,10 @@ def order_side(order_headers: DataFrame, shoppers: DataFrame, dims: Dimensions)
         "order_delivered_customer_date", "order_estimated_delivery_date"))
     customers = shoppers.select("customer_id", "customer_unique_id",
                                 F.col("customer_zip_code_prefix").alias("customer_zip"))
-    people = broadcast_if_small(dims.customer.select(
+    people = dims.lookup("customer", dims.customer.select(
         F.col("customer_nk").alias("customer_unique_id"), "customer_sk"))
-    geo = broadcast_if_small(_geography_role(dims.geography, "customer"))
-    # The date dimension is bounded by its calendar span, so it is always broadcast.
-    dates = F.broadcast(dims.date.select(
+    geo = dims.lookup("geography", _geography_role(dims.geography, "customer"))
+    dates = dims.lookup("date", dims.date.select(
         F.col("full_date").alias("purchase_date"), F.col("date_sk").alias("purchase_date_sk"),
         "year", "month"))
     return (
@@ -146,14 +160,12 @@ def order_side(order_headers: DataFrame, shoppers: DataFrame, dims: Dimensions)
 
 def item_side(order_lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Order lines with product and seller keys and the seller's geography."""
-    products = broadcast_if_small(dims.product.select(
+    products = dims.lookup("product", dims.product.select(
         F.col("product_nk").alias("product_id"), "product_sk", "category"))
-    seller_geo = _geography_role(dims.geography, "seller")
-    sellers = broadcast_if_small(
-        dims.seller.select(F.col("seller_nk").alias("seller_id"), "seller_sk",
-                           F.col("geo_sk").alias("seller_geo_sk"))
-        .join(broadcast_if_small(seller_geo), "seller_geo_sk", "left")
-    )
+    seller_geo = dims.lookup("geography", _geography_role(dims.geography, "seller"))
+    sellers = dims.lookup("seller", dims.seller.select(
+        F.col("seller_nk").alias("seller_id"), "seller_sk", F.col("geo_sk").alias("seller_geo_sk"))
+        .join(seller_geo, "seller_geo_sk", "left"))
     return (
         order_lines.select("order_id", "order_item_id", "product_id", "seller_id",
                            "shipping_limit_date", "price", "freight_value")
@@ -213,12 +225,15 @@ def assemble_star(fact: DataFrame, dims: Dimensions) -> DataFrame:
     fact row is added or lost. Dimensions are broadcast only after a size
     check; the date dimension is bounded by its calendar span.
     """
-    dates = F.broadcast(dims.date.select(F.col("date_sk").alias("purchase_date_sk"), "year", "month"))
-    products = broadcast_if_small(dims.product.select("product_sk", "category"))
-    customers = broadcast_if_small(dims.customer.select("customer_sk", "customer_nk"))
-    sellers = broadcast_if_small(dims.seller.select("seller_sk", "seller_nk"))
-    customer_geo = broadcast_if_small(_geography_role(dims.geography, "customer").drop("customer_zip"))
-    seller_geo = broadcast_if_small(_geography_role(dims.geography, "seller").drop("seller_zip"))
+    dates = dims.lookup("date", dims.date.select(
+        F.col("date_sk").alias("purchase_date_sk"), "year", "month"))
+    products = dims.lookup("product", dims.product.select("product_sk", "category"))
+    customers = dims.lookup("customer", dims.customer.select("customer_sk", "customer_nk"))
+    sellers = dims.lookup("seller", dims.seller.select("seller_sk", "seller_nk"))
+    customer_geo = dims.lookup("geography",
+                               _geography_role(dims.geography, "customer").drop("customer_zip"))
+    seller_geo = dims.lookup("geography",
+                             _geography_role(dims.geography, "seller").drop("seller_zip"))
     return (
         fact.join(dates, "purchase_date_sk", "left")
         .join(products, "product_sk", "left")

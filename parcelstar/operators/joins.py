@@ -19,10 +19,12 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops past the limit)."""
+    limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    limit = max_broadcast_rows(df) if max_rows is None else max_rows
-    # limit(limit + 1) stops the count early on a large side.
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
