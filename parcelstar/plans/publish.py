@@ -7,24 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.operators.fact import assemble_star
 from parcelstar.operators.quality import table_counts
 from parcelstar.plans.reports import DASHBOARD_REPORTS
-from parcelstar.plans.warehouse import dimensions_of, published_warehouse
+from parcelstar.plans.warehouse import dimensions_of, published_warehouse, run_tables
 from parcelstar.session import ensure_checkpoint_dir, join_path
 from parcelstar.sources.sinks import write_table
 
 
-def publish_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the thirteen report tables of the newest published run; rows per report.
+def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Write the thirteen report tables of one warehouse run; rows per report.
 
-    The star is assembled once from that run's fact and dimensions and
-    materialized with a checkpoint, so every report reads the same warehouse
-    version and the fact is scanned and joined once. Category reports merge
+    The run is the newest published one, or ``run_id`` when given. The star
+    is assembled once from that run's fact and dimensions and materialized
+    with a checkpoint, so every report reads the same warehouse version and
+    the fact is scanned and joined once. Category reports merge
     near-duplicate labels before grouping. Reports are written to
     ``root/reports/<name>``, replacing earlier ones.
     """
-    found = published_warehouse(spark, root)
-    if found is None:
-        raise RuntimeError(f"no published warehouse under {root}")
-    run_id, tables = found
+    if run_id is None:
+        found = published_warehouse(spark, root)
+        if found is None:
+            raise RuntimeError(f"no published warehouse under {root}")
+        run_id, tables = found
+    else:
+        tables = run_tables(spark, root, run_id)
     ensure_checkpoint_dir(spark)
     star = assemble_star(tables["fact_order_item"], dimensions_of(tables)).checkpoint(eager=True)
     written = {}

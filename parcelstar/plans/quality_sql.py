@@ -210,3 +210,24 @@ UNION ALL SELECT 'fk:fact_order_item.purchase_date_sk', count(*) FROM fact f
     WHERE f.purchase_date_sk IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM calendar d WHERE d.date_sk = f.purchase_date_sk)
 """
+
+BUILD_WAREHOUSE_SQL = WAREHOUSE_CTES + """,
+counts AS (
+    SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM calendar
+    UNION ALL SELECT 'dim_geography', count(*) FROM dim_geography
+    UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+    UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+    UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
+    UNION ALL SELECT 'fact_order_item', count(*) FROM fact
+),
+blocking AS (
+    SELECT (SELECT count(*) FROM fact) <> (SELECT count(*) FROM order_lines l
+                                            JOIN delivered o ON o.order_id = l.order_id)
+        OR EXISTS (SELECT 1 FROM fact WHERE product_sk IS NULL OR customer_sk IS NULL
+                   OR seller_sk IS NULL OR purchase_date_sk IS NULL OR price < 0
+                   OR review_score < 1 OR review_score > 5)
+        OR EXISTS (SELECT zip_code FROM dim_geography GROUP BY zip_code HAVING count(*) > 1)
+        AS failed
+)
+SELECT table_name, row_count, NOT (SELECT failed FROM blocking) AS published FROM counts
+"""

@@ -240,3 +240,18 @@ FROM order_lines l JOIN order_headers o ON o.order_id = l.order_id
 WHERE o.order_delivered_carrier_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def _count_rows(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t"
+
+
+PUBLISH_REPORT_TABLES_SQL = "\nUNION ALL\n".join(_count_rows(n, q) for n, q in [
+    ("review_impact", REVIEW_IMPACT_SQL), ("kpi_overview", KPI_OVERVIEW_SQL),
+    ("delivery_outcomes", DELIVERY_OUTCOMES_SQL), ("late_trend", LATE_TREND_SQL),
+    ("late_by_category_top10", LATE_BY_CATEGORY_TOP10_SQL),
+    ("late_by_state_top10", LATE_BY_STATE_TOP10_SQL), ("seller_scatter", SELLER_SCATTER_SQL),
+    ("seller_scorecard", SELLER_SCORECARD_SQL), ("scorecard_total", SCORECARD_TOTAL_SQL),
+    ("fault_split", FAULT_SPLIT_SQL), ("leg_trend", LEG_TREND_SQL),
+    ("sla_by_seller", SLA_BY_SELLER_SQL), ("legs_by_state", LEGS_BY_STATE_SQL),
+])

@@ -167,6 +167,13 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str, fmt: str = "pa
     report is kept with the run. The run is published only when no error
     check fails; otherwise the previously published warehouse stays current.
     """
+    return build_warehouse_run(spark, raw_dir, root, fmt, date_start, date_end)[2]
+
+
+def build_warehouse_run(spark: SparkSession, raw_dir: str, root: str, fmt: str = "parquet",
+                        date_start: str = DATE_START, date_end: str = DATE_END
+                        ) -> tuple[str, bool, DataFrame]:
+    """``build_warehouse`` returning (run id, published, counts)."""
     staging_dir = join_path(root, "staging")
     stage_raw_tables(spark, raw_dir, staging_dir, fmt)
     staging = read_written_staging(spark, staging_dir)
@@ -191,7 +198,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, root: str, fmt: str = "pa
     if published:
         publish_run(spark, root, run_id)
     counts = table_counts(written, WAREHOUSE_TABLES)
-    return counts.withColumn("published", F.lit(published))
+    return run_id, published, counts.withColumn("published", F.lit(published))
 
 
 def published_warehouse(spark: SparkSession, root: str) -> tuple[str, dict[str, DataFrame]] | None:
@@ -202,6 +209,11 @@ def published_warehouse(spark: SparkSession, root: str) -> tuple[str, dict[str,
     return run_id, read_run(spark, join_path(root, "runs", run_id))
 
 
+def run_tables(spark: SparkSession, root: str, run_id: str) -> dict[str, DataFrame]:
+    """The tables of one run under ``root``, published or not."""
+    return read_run(spark, join_path(root, "runs", run_id))
+
+
 def default_root(spark: SparkSession, raw_dir: str) -> str:
     """Where jobs started with only an input folder keep their tables."""
     return dataset_root(spark, raw_dir)
