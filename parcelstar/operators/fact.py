@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.delivery import day_count, is_delivered_order, is_late, missed_sla
-from parcelstar.operators.joins import fits_broadcast
+from parcelstar.operators.joins import fits_broadcast, lookup_join
 
 FACT_COLUMNS: tuple[str, ...] = (
     "order_item_sk", "order_nk", "order_item_nk", "product_sk", "customer_sk", "seller_sk",
@@ -43,8 +43,9 @@ STAR_VIEW_COLUMNS: tuple[str, ...] = (
 class Dimensions:
     """The five dimensions of one build.
 
-    ``lookup`` broadcasts a projection of a dimension when a row count has
-    shown that dimension to be small; the count runs once per dimension.
+    ``join`` looks rows up in a projection of a dimension: broadcast when a
+    row count has shown that dimension to be small (the count runs once per
+    dimension), else a shuffle join that salts heavy-hitter keys.
     """
 
     date: DataFrame
@@ -54,13 +55,17 @@ class Dimensions:
     seller: DataFrame
     _fits: dict = field(default_factory=dict, compare=False, repr=False)
 
-    def lookup(self, name: str, projection: DataFrame) -> DataFrame:
+    def fits(self, name: str) -> bool:
         if name == "date":
             # Bounded by its calendar span, so always broadcast.
-            return F.broadcast(projection)
+            return True
         if name not in self._fits:
             self._fits[name] = fits_broadcast(getattr(self, name))
-        return F.broadcast(projection) if self._fits[name] else projection
+        return self._fits[name]
+
+    def join(self, left: DataFrame, name: str, projection: DataFrame, on: str) -> DataFrame:
+        """``left`` left-joined to ``projection`` of dimension ``name`` on ``on``."""
+        return lookup_join(left, projection, on, "left", broadcastable=self.fits(name))
 
 
 def delivered_orders(order_headers: DataFrame) -> DataFrame:
@@ -142,36 +147,31 @@ def order_side(order_headers: DataFrame, shoppers: DataFrame, dims: Dimensions)
         "order_delivered_customer_date", "order_estimated_delivery_date"))
     customers = shoppers.select("customer_id", "customer_unique_id",
                                 F.col("customer_zip_code_prefix").alias("customer_zip"))
-    people = dims.lookup("customer", dims.customer.select(
-        F.col("customer_nk").alias("customer_unique_id"), "customer_sk"))
-    geo = dims.lookup("geography", _geography_role(dims.geography, "customer"))
-    dates = dims.lookup("date", dims.date.select(
+    people = dims.customer.select(F.col("customer_nk").alias("customer_unique_id"), "customer_sk")
+    geo = _geography_role(dims.geography, "customer")
+    dates = dims.date.select(
         F.col("full_date").alias("purchase_date"), F.col("date_sk").alias("purchase_date_sk"),
-        "year", "month"))
-    return (
-        orders.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-        .join(customers, "customer_id", "left")
-        .join(people, "customer_unique_id", "left")
-        .join(geo, "customer_zip", "left")
-        .join(dates, "purchase_date", "left")
-        .withColumnRenamed("customer_unique_id", "customer_nk")
-    )
+        "year", "month")
+    # A customer id names one order, so this join has no hot key.
+    resolved = (orders.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
+                .join(customers, "customer_id", "left"))
+    resolved = dims.join(resolved, "customer", people, "customer_unique_id")
+    resolved = dims.join(resolved, "geography", geo, "customer_zip")
+    resolved = dims.join(resolved, "date", dates, "purchase_date")
+    return resolved.withColumnRenamed("customer_unique_id", "customer_nk")
 
 
 def item_side(order_lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Order lines with product and seller keys and the seller's geography."""
-    products = dims.lookup("product", dims.product.select(
-        F.col("product_nk").alias("product_id"), "product_sk", "category"))
-    seller_geo = dims.lookup("geography", _geography_role(dims.geography, "seller"))
-    sellers = dims.lookup("seller", dims.seller.select(
-        F.col("seller_nk").alias("seller_id"), "seller_sk", F.col("geo_sk").alias("seller_geo_sk"))
-        .join(seller_geo, "seller_geo_sk", "left"))
-    return (
-        order_lines.select("order_id", "order_item_id", "product_id", "seller_id",
-                           "shipping_limit_date", "price", "freight_value")
-        .join(products, "product_id", "left")
-        .join(sellers, "seller_id", "left")
-    )
+    products = dims.product.select(F.col("product_nk").alias("product_id"), "product_sk", "category")
+    sellers = dims.join(
+        dims.seller.select(F.col("seller_nk").alias("seller_id"), "seller_sk",
+                           F.col("geo_sk").alias("seller_geo_sk")),
+        "geography", _geography_role(dims.geography, "seller"), "seller_geo_sk")
+    lines = order_lines.select("order_id", "order_item_id", "product_id", "seller_id",
+                               "shipping_limit_date", "price", "freight_value")
+    return dims.join(dims.join(lines, "product", products, "product_id"),
+                     "seller", sellers, "seller_id")
 
 
 def build_star(order_headers: DataFrame, order_lines: DataFrame, order_reviews: DataFrame,
@@ -225,23 +225,21 @@ def assemble_star(fact: DataFrame, dims: Dimensions) -> DataFrame:
     fact row is added or lost. Dimensions are broadcast only after a size
     check; the date dimension is bounded by its calendar span.
     """
-    dates = dims.lookup("date", dims.date.select(
-        F.col("date_sk").alias("purchase_date_sk"), "year", "month"))
-    products = dims.lookup("product", dims.product.select("product_sk", "category"))
-    customers = dims.lookup("customer", dims.customer.select("customer_sk", "customer_nk"))
-    sellers = dims.lookup("seller", dims.seller.select("seller_sk", "seller_nk"))
-    customer_geo = dims.lookup("geography",
-                               _geography_role(dims.geography, "customer").drop("customer_zip"))
-    seller_geo = dims.lookup("geography",
-                             _geography_role(dims.geography, "seller").drop("seller_zip"))
-    return (
-        fact.join(dates, "purchase_date_sk", "left")
-        .join(products, "product_sk", "left")
-        .join(customers, "customer_sk", "left")
-        .join(sellers, "seller_sk", "left")
-        .join(customer_geo, "customer_geo_sk", "left")
-        .join(seller_geo, "seller_geo_sk", "left")
-    )
+    joins = [
+        ("date", dims.date.select(F.col("date_sk").alias("purchase_date_sk"), "year", "month"),
+         "purchase_date_sk"),
+        ("product", dims.product.select("product_sk", "category"), "product_sk"),
+        ("customer", dims.customer.select("customer_sk", "customer_nk"), "customer_sk"),
+        ("seller", dims.seller.select("seller_sk", "seller_nk"), "seller_sk"),
+        ("geography", _geography_role(dims.geography, "customer").drop("customer_zip"),
+         "customer_geo_sk"),
+        ("geography", _geography_role(dims.geography, "seller").drop("seller_zip"),
+         "seller_geo_sk"),
+    ]
+    star = fact
+    for name, projection, key in joins:
+        star = dims.join(star, name, projection, key)
+    return star
 
 
 def order_delivery_summary(star: DataFrame) -> DataFrame:

@@ -112,3 +112,40 @@ def test_declared_types_survive_staging(spark, small_dir):
     lines = read_raw_table(spark, small_dir, "order_lines")
     assert lines.schema["price"].dataType == T.DecimalType(19, 4)
     assert lines.schema["shipping_limit_date"].dataType == T.TimestampNTZType()
+
+
+def test_salted_lookups_give_the_same_fact(spark):
+    from parcelstar.plans.warehouse import build_frames
+    from parcelstar.plans.warehouse_sql import FACT_WITHOUT_KEY_SQL
+    from parcelstar.sources.raw import read_staging
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir, duck_over
+
+    raw_dir = data_dir("sf0.01")
+    # No dimension may be broadcast, and any key above 20 rows counts as hot,
+    # so the seller holding a tenth of all lines is split over many buckets.
+    spark.conf.set("parcelstar.broadcast.maxRows", "0")
+    spark.conf.set("parcelstar.skew.hotKeyRows", "20")
+    try:
+        w = build_frames(spark, read_staging(spark, raw_dir), keyed=False)
+        assert_same_rows(w.fact, duck_over(raw_dir), FACT_WITHOUT_KEY_SQL)
+    finally:
+        spark.conf.unset("parcelstar.broadcast.maxRows")
+        spark.conf.unset("parcelstar.skew.hotKeyRows")
+
+
+def test_lookup_join_splits_a_hot_key(spark):
+    from parcelstar.operators.joins import lookup_join
+
+    left = spark.range(0, 1000).select(
+        F.when(F.col("id") < 600, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id"))
+    right = spark.createDataFrame([("hot", 1), ("650", 2), ("700", 3)], "k string, v int")
+    spark.conf.set("parcelstar.skew.hotKeyRows", "100")
+    try:
+        joined = lookup_join(left, right, "k", "left", broadcastable=False)
+        assert joined.count() == 1000
+        assert joined.where(F.col("v") == 1).count() == 600
+        assert joined.where(F.col("v").isNull()).count() == 398
+    finally:
+        spark.conf.unset("parcelstar.skew.hotKeyRows")
