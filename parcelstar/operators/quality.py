@@ -357,3 +357,28 @@ def table_counts(tables: Mapping[str, DataFrame], names: Sequence[str] | None =
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def calendar_coverage(order_headers: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """One row: the calendar's span against the purchases, and orders it cannot key.
+
+    A purchase outside the date dimension gets a NULL date key, which blocks
+    publishing; this shows how far purchases reach beyond the calendar.
+    """
+    calendar = dim_date.agg(F.min("full_date").alias("calendar_start"),
+                            F.max("full_date").alias("calendar_end"),
+                            F.count(F.lit(1)).alias("calendar_days"))
+    purchase = F.to_date("order_purchase_timestamp")
+    bounds = calendar.collect()[0]
+    outside = (purchase < F.lit(bounds["calendar_start"])) | (purchase > F.lit(bounds["calendar_end"]))
+    orders = order_headers.agg(
+        F.min(purchase).alias("first_purchase"), F.max(purchase).alias("last_purchase"),
+        F.count(F.lit(1)).alias("orders"),
+        _count_if(outside).alias("orders_outside_calendar"),
+        _count_if(outside & is_delivered_order(
+            F.col("order_status"), F.col("order_delivered_carrier_date"),
+            F.col("order_delivered_customer_date"))).alias("delivered_orders_outside_calendar"))
+    return orders.select(
+        F.lit(bounds["calendar_start"]).alias("calendar_start"),
+        F.lit(bounds["calendar_end"]).alias("calendar_end"),
+        F.lit(bounds["calendar_days"]).cast("long").alias("calendar_days"), "*")

@@ -300,3 +300,9 @@ def delivered_order_population(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = read_staging(spark, raw_dir, names=("order_headers", "order_lines"))
     return quality.delivered_order_population(t.order_headers, t.order_lines)
 
+
+
+def calendar_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar span against purchase dates, with orders that fall outside it."""
+    w = wh.warehouse_for(spark, raw_dir)
+    return quality.calendar_coverage(w.tables.order_headers, w.dims.date)

@@ -231,3 +231,20 @@ blocking AS (
 )
 SELECT table_name, row_count, NOT (SELECT failed FROM blocking) AS published FROM counts
 """
+
+CALENDAR_COVERAGE_SQL = WAREHOUSE_CTES + """
+SELECT (SELECT min(full_date) FROM calendar) AS calendar_start,
+       (SELECT max(full_date) FROM calendar) AS calendar_end,
+       (SELECT CAST(count(*) AS BIGINT) FROM calendar) AS calendar_days,
+       min(CAST(order_purchase_timestamp AS DATE)) AS first_purchase,
+       max(CAST(order_purchase_timestamp AS DATE)) AS last_purchase,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE CAST(order_purchase_timestamp AS DATE)
+                                   NOT IN (SELECT full_date FROM calendar)) AS BIGINT)
+           AS orders_outside_calendar,
+       CAST(count(*) FILTER (WHERE CAST(order_purchase_timestamp AS DATE)
+                                   NOT IN (SELECT full_date FROM calendar)
+                             AND order_id IN (SELECT order_id FROM delivered)) AS BIGINT)
+           AS delivered_orders_outside_calendar
+FROM order_headers
+"""

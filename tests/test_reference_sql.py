@@ -42,6 +42,7 @@ CASES = [
     (jobs.seller_city_anomalies, q.SELLER_CITY_ANOMALIES_SQL),
     (jobs.category_label_near_duplicates, q.CATEGORY_LABEL_NEAR_DUPLICATES_SQL),
     (jobs.delivered_order_population, q.DELIVERED_ORDER_POPULATION_SQL),
+    (jobs.calendar_coverage, q.CALENDAR_COVERAGE_SQL),
     (jobs.kpi_measures_overall, r.KPI_MEASURES_OVERALL_SQL),
     (jobs.measures_by_seller, r.MEASURES_BY_SELLER_SQL),
     (jobs.measures_by_category, r.MEASURES_BY_CATEGORY_SQL),
