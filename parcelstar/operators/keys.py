@@ -5,8 +5,8 @@ are laid out once and written with a reliable checkpoint (range bounds are
 sampled, and shuffle output order varies, so the layout must be fixed before
 it is read twice). Each partition's row count gives a running offset; a row's
 key is its partition's offset plus its position inside the partition, plus
-one. The offsets table has one row per partition, so broadcasting it is
-bounded by the partition count, not by the data.
+one. The offsets table has one row per partition, so collecting and
+broadcasting it is bounded by the partition count, not by the data.
 
 ``with_surrogate_key`` sorts by the natural key first, so its result equals
 ``row_number() OVER (ORDER BY order_by)`` and repeats on the same input.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.session import ensure_checkpoint_dir
@@ -33,14 +33,18 @@ def _number_checkpointed(laid_out: DataFrame, name: str, columns: Sequence[str])
         F.shiftright(row_id, _ROW_BITS).alias("_sk_part"),
         row_id.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_sk_pos"),
     )
-    before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("_sk_part").count()
-        .select("_sk_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_sk_offset"))
-    )
+    # One row per partition: counted once, so later reads of the key do not
+    # rescan the data.
+    counts = sorted((r["_sk_part"], r["count"])
+                    for r in numbered.groupBy("_sk_part").count().collect())
+    offsets, running = [], 0
+    for part, count in counts:
+        offsets.append((part, running))
+        running += count
+    table = laid_out.sparkSession.createDataFrame(offsets, "_sk_part long, _sk_offset long")
     keep = [F.col(f"`{c}`") for c in columns]
     return (
-        numbered.join(F.broadcast(offsets), "_sk_part")
+        numbered.join(F.broadcast(table), "_sk_part")
         .select((F.col("_sk_offset") + F.col("_sk_pos") + 1).cast("long").alias(name), *keep)
     )
 

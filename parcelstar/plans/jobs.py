@@ -67,7 +67,8 @@ def validate_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = wh.warehouse_for(spark, raw_dir)
     tables = w.table_map()
     dims = {k: v for k, v in tables.items() if k != "fact_order_item"}
-    return quality.validation_report(w.fact, dims, w.tables.order_lines, w.tables.order_headers)
+    return quality.validation_report(w.fact_rows, dims, w.tables.order_lines,
+                                     w.tables.order_headers)
 
 
 def publish_report_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -243,21 +244,21 @@ def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def reconcile_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = wh.warehouse_for(spark, raw_dir)
-    return quality.reconcile_rows(w.fact, w.tables.order_lines, w.tables.order_headers)
+    return quality.reconcile_rows(w.fact_rows, w.tables.order_lines, w.tables.order_headers)
 
 
 def orphan_key_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = wh.warehouse_for(spark, raw_dir)
     dims = {k: v for k, v in w.table_map().items() if k != "fact_order_item"}
-    return quality.orphan_counts(w.fact, dims)
+    return quality.orphan_counts(w.fact_rows, dims)
 
 
 def fact_null_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.null_counts(wh.warehouse_for(spark, raw_dir).fact)
+    return quality.null_counts(wh.warehouse_for(spark, raw_dir).fact_rows)
 
 
 def fact_measure_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.measure_ranges(wh.warehouse_for(spark, raw_dir).fact)
+    return quality.measure_ranges(wh.warehouse_for(spark, raw_dir).fact_rows)
 
 
 def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelstar.operators.fact import assemble_star
 from parcelstar.operators.quality import table_counts
 from parcelstar.plans.reports import DASHBOARD_REPORTS
-from parcelstar.plans.warehouse import dimensions_of, published_warehouse, run_tables
-from parcelstar.session import ensure_checkpoint_dir, join_path
+from parcelstar.plans.warehouse import (
+    dimensions_of,
+    materialize_star,
+    published_warehouse,
+    run_tables,
+)
+from parcelstar.session import join_path
 from parcelstar.sources.sinks import write_table
 
 
@@ -16,9 +21,10 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
     """Write the thirteen report tables of one warehouse run; rows per report.
 
     The run is the newest published one, or ``run_id`` when given. The star
-    is assembled once from that run's fact and dimensions and materialized
-    with a checkpoint, so every report reads the same warehouse version and
-    the fact is scanned and joined once. Category reports merge
+    is assembled once from that run's fact and dimensions and written as a
+    table bucketed by order, so every report reads the same warehouse
+    version, the fact is joined to its dimensions once, and order-grain
+    aggregations reuse the buckets. Category reports merge
     near-duplicate labels before grouping. Reports are written to
     ``root/reports/<name>``, replacing earlier ones.
     """
@@ -29,8 +35,8 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
         run_id, tables = found
     else:
         tables = run_tables(spark, root, run_id)
-    ensure_checkpoint_dir(spark)
-    star = assemble_star(tables["fact_order_item"], dimensions_of(tables)).checkpoint(eager=True)
+    star = materialize_star(spark, assemble_star(tables["fact_order_item"], dimensions_of(tables)),
+                            root, "report_star_" + run_id)
     written = {}
     for name, report in DASHBOARD_REPORTS.items():
         path = join_path(root, "reports", name)

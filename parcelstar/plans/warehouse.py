@@ -2,8 +2,10 @@
 
 ``build_frames`` composes the dimension and fact builds over typed staging
 tables. ``warehouse_for`` keeps one built warehouse per session and input
-folder, so a batch of reports over the same input builds it once; its fact is
-materialized by a reliable checkpoint, which survives executor loss.
+folder, so a batch of reports over the same input builds it once. Its star
+is written once as a Parquet table bucketed by order: every report then
+reads only the columns it needs, aggregations by order reuse the buckets
+instead of shuffling, and the written table survives executor loss.
 
 ``build_warehouse`` is the production job: it stages the raw tables, writes
 every table of one build into a new run folder, validates what was written,
@@ -16,9 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +44,13 @@ from parcelstar.operators.fact import (
 )
 from parcelstar.operators.keys import with_row_key
 from parcelstar.operators.quality import table_counts, validation_report
-from parcelstar.session import dataset_root, join_path
+from parcelstar.session import dataset_root, dataset_slug, join_path
 from parcelstar.sources.raw import Tables, read_staging
 from parcelstar.sources.schemas import RAW_TABLES
 from parcelstar.sources.sinks import (
     latest_published_run,
     publish_run,
+    save_bucketed,
     write_fact_layout,
     write_table,
 )
@@ -63,10 +67,19 @@ class Warehouse:
     tables: Tables
     dims: Dimensions
     star: DataFrame
+    _keyed_fact: list = field(default_factory=list, repr=False)
+
+    @property
+    def fact_rows(self) -> DataFrame:
+        """The fact's columns without the row key (all that measures and checks need)."""
+        return fact_columns(self.star, with_key=False)
 
     @property
     def fact(self) -> DataFrame:
-        return fact_columns(self.star, with_key="order_item_sk" in self.star.columns)
+        """The fact with its ``order_item_sk`` row key, numbered once on first use."""
+        if not self._keyed_fact:
+            self._keyed_fact.append(with_row_key(self.fact_rows, "order_item_sk"))
+        return self._keyed_fact[0]
 
     def table_map(self) -> dict[str, DataFrame]:
         return {
@@ -89,16 +102,26 @@ def build_dimensions(spark: SparkSession, tables: Tables, date_start: str = DATE
 
 
 def build_frames(spark: SparkSession, tables: Tables, date_start: str = DATE_START,
-                 date_end: str = DATE_END, keyed: bool = True) -> Warehouse:
-    """Dimensions and fact over typed staging tables (fact keyed when ``keyed``)."""
+                 date_end: str = DATE_END) -> Warehouse:
+    """Dimensions and fact over typed staging tables (the star stays a lazy plan)."""
     dims = build_dimensions(spark, tables, date_start, date_end)
     star = build_star(tables.order_headers, tables.order_lines, tables.order_reviews,
                       tables.shoppers, dims)
-    if keyed:
-        star = with_row_key(star, "order_item_sk")
     return Warehouse(tables=tables, dims=dims, star=star)
 
 
+def _table_name(*parts: str) -> str:
+    return "parcelstar_" + re.sub(r"\W", "_", "_".join(parts)).lower()
+
+
+def materialize_star(spark: SparkSession, star: DataFrame, root: str, label: str) -> DataFrame:
+    """Write the star once under ``root`` as a table bucketed by order; return the table."""
+    app = spark.sparkContext.applicationId
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return save_bucketed(star, join_path(root, "sessions", app, label),
+                         _table_name(label, app, root), "order_nk", buckets)
+
+
 _CACHE: dict[tuple[str, str, str], Warehouse] = {}
 _CACHE_LOCK = threading.Lock()
 
@@ -109,7 +132,10 @@ def warehouse_for(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Wa
     with _CACHE_LOCK:
         cached = _CACHE.get(key)
         if cached is None:
-            cached = build_frames(spark, read_staging(spark, raw_dir, fmt))
+            built = build_frames(spark, read_staging(spark, raw_dir, fmt))
+            star = materialize_star(spark, built.star, dataset_root(spark, raw_dir),
+                                    "star_" + dataset_slug(raw_dir))
+            cached = Warehouse(tables=built.tables, dims=built.dims, star=star)
             _CACHE[key] = cached
         return cached
 

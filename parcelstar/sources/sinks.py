@@ -61,3 +61,15 @@ def latest_published_run(spark: SparkSession, root: str) -> str | None:
             return None
         raise
     return newest[0]["run_id"] if newest else None
+
+
+def save_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` as table ``table`` bucketed by ``key``; return the table.
+
+    Reading it back as a table keeps the bucketing, so aggregations and joins
+    on ``key`` (alone or with other columns) reuse it instead of shuffling,
+    and Parquet gives column pruning and filter pushdown to every reader.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, key).format("parquet")
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

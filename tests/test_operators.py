@@ -127,8 +127,8 @@ def test_salted_lookups_give_the_same_fact(spark):
     spark.conf.set("parcelstar.broadcast.maxRows", "0")
     spark.conf.set("parcelstar.skew.hotKeyRows", "20")
     try:
-        w = build_frames(spark, read_staging(spark, raw_dir), keyed=False)
-        assert_same_rows(w.fact, duck_over(raw_dir), FACT_WITHOUT_KEY_SQL)
+        w = build_frames(spark, read_staging(spark, raw_dir))
+        assert_same_rows(w.fact_rows, duck_over(raw_dir), FACT_WITHOUT_KEY_SQL)
     finally:
         spark.conf.unset("parcelstar.broadcast.maxRows")
         spark.conf.unset("parcelstar.skew.hotKeyRows")
