@@ -196,11 +196,12 @@ def seller_scorecard_stream(spark: SparkSession, source_dir: str, warehouse: War
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Seller scorecard kept current as orders arrive; sellers appear on crossing ``min_orders``.
 
-    Each order arrives once, so per-seller order counts and sums add up over
-    batches: every batch writes its fact rows (orders already in the fact are
-    skipped) and its per-seller partial sums; the sellers it touched get their
-    scorecard row recomputed from all partials and replaced in the scorecard
-    table. Partials are one row per seller and batch, far smaller than the fact.
+    Each order id arrives once, so per-seller order counts and sums add up
+    over batches: every batch writes its fact rows and its per-seller partial
+    sums into its own partitions (a replayed batch replaces them), and the
+    sellers it touched get their scorecard row recomputed from all partials
+    and replaced in the scorecard table. Partials are one row per seller and
+    batch, far smaller than the fact, so no batch rereads the fact.
     """
     fact_dir = join_path(root, "fact")
     partials_dir = join_path(root, "partials")
@@ -209,19 +210,15 @@ def seller_scorecard_stream(spark: SparkSession, source_dir: str, warehouse: War
 
     def process(batch: DataFrame, batch_id: int) -> None:
         star = _star_for_orders(batch, warehouse)
-        seen = read_batches(spark, fact_dir)
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH_COLUMN) != batch_id).select("order_nk").distinct()
-            star = star.join(earlier, "order_nk", "left_anti")
         rows = star.select("order_nk", "order_item_nk", "seller_sk", "seller_nk", "is_late",
                            "price", "freight_value")
         write_batch(rows, fact_dir, batch_id)
         new_rows = spark.read.parquet(fact_dir).where(F.col(BATCH_COLUMN) == batch_id)
         write_batch(_seller_partials(new_rows), partials_dir, batch_id)
-        touched = spark.read.parquet(partials_dir).where(
-            F.col(BATCH_COLUMN) == batch_id).select("seller_nk")
-        all_partials = spark.read.parquet(partials_dir).where(F.col(BATCH_COLUMN) <= batch_id)
-        current = _scorecard_from_partials(all_partials.join(touched, "seller_nk", "left_semi"))
+        partials = spark.read.parquet(partials_dir)
+        touched = partials.where(F.col(BATCH_COLUMN) == batch_id).select("seller_nk")
+        current = _scorecard_from_partials(
+            partials.where(F.col(BATCH_COLUMN) <= batch_id).join(touched, "seller_nk", "left_semi"))
         write_batch(current, card_dir, batch_id)
 
     run_available(orders.writeStream.foreachBatch(process), checkpoint_dir)

@@ -69,10 +69,15 @@ def _money(text: str | None) -> Decimal | None:
 
 
 def raw_rows(repeat_translation: bool = False, negative_price: bool = False,
-             review_six: bool = False) -> dict[str, list[tuple]]:
-    """Rows of each raw table in declared column order, with optional injected faults."""
+             review_six: bool = False, clean: bool = False) -> dict[str, list[tuple]]:
+    """Rows of each raw table in declared column order, with optional injected faults.
+
+    ``clean`` drops the lines of o4 (unknown seller) and o7 (unknown product,
+    purchase outside the calendar), so the warehouse passes every error check.
+    """
     lines = [(o, i, p, s, ts(lim), _money("-1" if negative_price and (o, i) == ("o1", 1) else pr),
-              _money(fr)) for o, i, p, s, lim, pr, fr in LINES]
+              _money(fr)) for o, i, p, s, lim, pr, fr in LINES
+             if not (clean and o in ("o4", "o7"))]
     reviews = [(f"r{n}", o, 6 if review_six and o == "o2" else sc, None, None,
                 ts("2017-01-01 00:00"), ts("2017-01-01 00:00")) for n, (o, sc) in enumerate(REVIEWS)]
     translation = TRANSLATION + ([TRANSLATION[0]] if repeat_translation else [])
