@@ -9,7 +9,6 @@ rows with ``unionByName``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +48,6 @@ PRIMARY_KEYS: tuple[tuple[str, str], ...] = (
 )
 
 
-@dataclass(frozen=True)
-class Check:
-    name: str
-    severity: str  # 'error', 'warning' or 'info'
-
-
 def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 

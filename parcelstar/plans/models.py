@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.delivery import day_count
 from parcelstar.operators.dimensions import merge_category_column
+from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.plans.warehouse import warehouse_for
 
 CUTOFF = "2018-05-01"
@@ -74,12 +75,12 @@ def _with_rates(df: DataFrame, train: DataFrame) -> DataFrame:
     """
     prior = train.agg(F.avg("label")).collect()[0][0] or 0.0
     plain = train.groupBy("customer_state").agg(F.avg("label").alias("state_late_rate"))
-    out = df.join(F.broadcast(plain), "customer_state", "left").fillna({"state_late_rate": prior})
+    out = df.join(broadcast_if_small(plain), "customer_state", "left") \
+        .fillna({"state_late_rate": prior})
     for key, name in (("seller_state", "seller_state_rate"), ("main_seller", "seller_late_rate"),
                       ("category", "category_late_rate")):
         rates = _rate_table(train, key, name, prior)
-        out = out.join(F.broadcast(rates) if key != "main_seller" else rates, key, "left") \
-            .fillna({name: prior})
+        out = out.join(broadcast_if_small(rates), key, "left").fillna({name: prior})
     return _logits(out)
 
 
