@@ -24,12 +24,23 @@ from parcelstar.plans.publish import publish_report_tables as publish
 from parcelstar.plans import warehouse as wh
 from parcelstar.session import join_path
 from parcelstar.sources.raw import read_source, read_staging
+from parcelstar.sources.sinks import write_fact_layout, write_table
 
 
 def _star(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.warehouse_for(spark, raw_dir).star
 
 
+def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` of this input's build and return what was written."""
+    path = join_path(wh.default_root(spark, raw_dir), "tables", name)
+    if name == "fact_order_item":
+        write_fact_layout(df, path)
+        return spark.read.parquet(path).drop("purchase_month").select(*df.columns)
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------- build steps
 
 def stage_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -39,23 +50,29 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).dims.geography
+    """Write the geography dimension, after checking that no zip repeats."""
+    geography = wh.warehouse_for(spark, raw_dir).dims.geography
+    repeated = quality.duplicate_keys(geography, "zip_code", "dim_geography").limit(1).count()
+    if repeated:
+        raise ValueError("the geography dimension repeats a zip prefix")
+    return _written(spark, raw_dir, "dim_geography", geography)
 
 
 def build_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).dims.customer
+    return _written(spark, raw_dir, "dim_customer", wh.warehouse_for(spark, raw_dir).dims.customer)
 
 
 def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).dims.product
+    return _written(spark, raw_dir, "dim_product", wh.warehouse_for(spark, raw_dir).dims.product)
 
 
 def build_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).dims.seller
+    return _written(spark, raw_dir, "dim_seller", wh.warehouse_for(spark, raw_dir).dims.seller)
 
 
 def build_fact_order_item(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).fact
+    """Write the fact partitioned by purchase month, sorted by month, late flag and seller."""
+    return _written(spark, raw_dir, "fact_order_item", wh.warehouse_for(spark, raw_dir).fact)
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -110,7 +127,9 @@ def merge_category_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _order_delivery_summary(_star(spark, raw_dir))
+    """One row per delivered order, written next to the fact."""
+    return _written(spark, raw_dir, "order_delivery_summary",
+                    _order_delivery_summary(_star(spark, raw_dir)))
 
 
 # ------------------------------------------------------------- measures

@@ -21,6 +21,7 @@ import os
 import re
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,14 +92,23 @@ class Warehouse:
 
 def build_dimensions(spark: SparkSession, tables: Tables, date_start: str = DATE_START,
                      date_end: str = DATE_END) -> Dimensions:
-    geography = dim_geography(tables.zip_locations)
-    return Dimensions(
-        date=dim_date(spark, date_start, date_end),
-        geography=geography,
-        customer=dim_customer(tables.shoppers),
-        product=dim_product(tables.catalog_products, tables.category_names),
-        seller=dim_seller(tables.merchants, geography),
-    )
+    """The five dimensions; independent ones are keyed by concurrent Spark jobs.
+
+    Customer and product do not depend on anything else, so their key jobs run
+    from their own threads while geography and then seller are built.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customer = pool.submit(dim_customer, tables.shoppers)
+        product = pool.submit(dim_product, tables.catalog_products, tables.category_names)
+        geography = dim_geography(tables.zip_locations)
+        seller = dim_seller(tables.merchants, geography)
+        return Dimensions(
+            date=dim_date(spark, date_start, date_end),
+            geography=geography,
+            customer=customer.result(),
+            product=product.result(),
+            seller=seller,
+        )
 
 
 def build_frames(spark: SparkSession, tables: Tables, date_start: str = DATE_START,

@@ -10,6 +10,8 @@ merged or de-duplicated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,5 +91,11 @@ def read_source(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parque
 
 def read_staging(spark: SparkSession, raw_dir: str, fmt: str = "parquet",
                  names: tuple[str, ...] = RAW_TABLES) -> Tables:
-    """All (or the named) raw tables of ``raw_dir``, typed by their declared schema."""
-    return Tables({name: read_raw_table(spark, raw_dir, name, fmt) for name in names})
+    """All (or the named) raw tables of ``raw_dir``, typed by their declared schema.
+
+    Listing files and reading footers happens while the DataFrames are
+    defined, so the tables are opened from a few threads at once.
+    """
+    with ThreadPoolExecutor(max_workers=min(4, max(1, len(names)))) as pool:
+        frames = pool.map(lambda name: read_raw_table(spark, raw_dir, name, fmt), names)
+        return Tables(zip(names, frames))
