@@ -106,11 +106,23 @@ def order_review_score(order_reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_order_flags(orders: DataFrame) -> DataFrame:
-    """Order-level flag and day counts, from the raw order columns."""
-    return orders.withColumns({
-        "is_late": is_late(F.col("order_delivered_customer_date"),
-                           F.col("order_estimated_delivery_date")),
+def delivery_flags(items: DataFrame) -> DataFrame:
+    """Add ``is_late`` (arrival after the promise) and, for lines, ``missed_sla``.
+
+    Both compare full timestamps and are never NULL. ``missed_sla`` needs the
+    line's ``shipping_limit_date`` and is added only when it is present.
+    """
+    flagged = items.withColumn("is_late", is_late(F.col("order_delivered_customer_date"),
+                                                  F.col("order_estimated_delivery_date")))
+    if "shipping_limit_date" in items.columns:
+        flagged = flagged.withColumn("missed_sla", missed_sla(F.col("order_delivered_carrier_date"),
+                                                              F.col("shipping_limit_date")))
+    return flagged
+
+
+def delivery_legs(items: DataFrame) -> DataFrame:
+    """Add signed calendar-day counts: delay, seller hand-over and carrier transit."""
+    return items.withColumns({
         "delay_days": day_count(F.col("order_delivered_customer_date"),
                                 F.col("order_estimated_delivery_date")),
         "handoff_days": day_count(F.col("order_delivered_carrier_date"),
@@ -120,13 +132,16 @@ def with_order_flags(orders: DataFrame) -> DataFrame:
     })
 
 
+def with_order_flags(orders: DataFrame) -> DataFrame:
+    """Order-level flag and day counts, from the raw order columns."""
+    return delivery_legs(delivery_flags(orders))
+
+
 def delivery_flags_and_legs(items: DataFrame) -> DataFrame:
     """Flags and day counts for each delivered item (see ``delivered_items``)."""
-    flagged = with_order_flags(items).withColumn(
-        "missed_sla", missed_sla(F.col("order_delivered_carrier_date"),
-                                 F.col("shipping_limit_date")))
-    return flagged.select("order_id", "order_item_id", "is_late", "missed_sla", "delay_days",
-                          "handoff_days", "transit_days")
+    return delivery_legs(delivery_flags(items)).select(
+        "order_id", "order_item_id", "is_late", "missed_sla", "delay_days", "handoff_days",
+        "transit_days")
 
 
 def _geography_role(geography: DataFrame, role: str) -> DataFrame:
@@ -212,6 +227,12 @@ def fact_columns(star: DataFrame, with_key: bool = False) -> DataFrame:
     return star.select(*cols)
 
 
+def fact_order_item(order_headers: DataFrame, order_lines: DataFrame, order_reviews: DataFrame,
+                    shoppers: DataFrame, dims: Dimensions) -> DataFrame:
+    """The order-item fact's columns (without its row key) from typed staging tables."""
+    return fact_columns(build_star(order_headers, order_lines, order_reviews, shoppers, dims))
+
+
 def star_view(star: DataFrame) -> DataFrame:
     """Fact rows with the date, product, customer, seller and geography attributes."""
     return star.select(*STAR_VIEW_COLUMNS)

@@ -155,7 +155,10 @@ def measures(star: DataFrame, names: Iterable[str] = ALL_MEASURES, by: Sequence[
         *[expr.alias(name) for name, expr in _order_partials(leg_grain).items()])
     slice_exprs = _slice_measures()
     scalar = [n for n in names if n != "sellers_missing_sla"]
-    result = per_order.groupBy(*grouped_by).agg(*[slice_exprs[n].alias(n) for n in scalar])
+    # The order count keeps one row per slice even when no other measure is asked for.
+    result = per_order.groupBy(*grouped_by).agg(
+        slice_exprs["total_orders"].alias("_orders"),
+        *[slice_exprs[n].alias(n) for n in scalar])
 
     if "sellers_missing_sla" in names:
         missing = (
@@ -168,3 +171,28 @@ def measures(star: DataFrame, names: Iterable[str] = ALL_MEASURES, by: Sequence[
             *[result[c] for c in grouped_by], *[result[n] for n in scalar],
             missing["sellers_missing_sla"])
     return result.select(*by, *names)
+
+
+def _single(name: str):
+    def measure(star: DataFrame, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+        return measures(star, [name], by=by, where=where)
+    measure.__name__ = name
+    measure.__qualname__ = name
+    measure.__doc__ = f"The ``{name}`` measure per slice of ``by`` (see ``measures``)."
+    return measure
+
+
+total_orders = _single("total_orders")
+total_revenue = _single("total_revenue")
+late_rate = _single("late_rate")
+avg_delay_late = _single("avg_delay_late")
+avg_review_late = _single("avg_review_late")
+avg_review_on_time = _single("avg_review_on_time")
+sla_miss_rate = _single("sla_miss_rate")
+sellers_missing_sla = _single("sellers_missing_sla")
+revenue_at_risk = _single("revenue_at_risk")
+avg_handoff_days = _single("avg_handoff_days")
+avg_transit_days = _single("avg_transit_days")
+late_seller_caused = _single("late_seller_caused")
+late_carrier_caused = _single("late_carrier_caused")
+seller_caused_share = _single("seller_caused_share")

@@ -67,6 +67,12 @@ def qualifying_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFr
     return order_lines.select("order_id").join(delivered, "order_id", "left_semi")
 
 
+def date_coverage(dim_date: DataFrame) -> DataFrame:
+    """One row: the calendar's row count, earliest and latest day."""
+    return dim_date.agg(F.count(F.lit(1)).alias("row_count"),
+                        F.min("full_date").alias("earliest"), F.max("full_date").alias("latest"))
+
+
 def reconcile_rows(fact: DataFrame, order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Fact rows against qualifying source lines: (label, row_count), two rows."""
     fact_count = fact.agg(F.lit("fact").alias("label"), F.count(F.lit(1)).alias("row_count"))

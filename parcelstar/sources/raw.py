@@ -81,6 +81,11 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str, fmt: str = "par
     return conform(df, schema)
 
 
+def stage_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One raw CSV export ``<path>/<table>.csv``, typed by the table's declared schema."""
+    return read_raw_table(spark, path, table, fmt="csv")
+
+
 def read_source(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw table exactly as stored (no typing), for steps that copy source columns."""
     path = join_path(raw_dir, f"{name}.{fmt}")

@@ -177,3 +177,22 @@ def test_fault_value_checks(spark, scratch, fault, check):
     report = {r.check: r for r in quality.validation_report(
         w.fact, dims, w.tables.order_lines, w.tables.order_headers).collect()}
     assert not report[check].passed and report[check].observed >= 1
+
+
+def test_named_building_blocks(spark, warehouse):
+    from parcelstar.operators import measures as m
+    from parcelstar.operators.fact import fact_order_item
+    from parcelstar.operators.quality import date_coverage
+
+    coverage = date_coverage(warehouse.dims.date).collect()[0]
+    assert coverage.row_count == 791
+    assert (str(coverage.earliest), str(coverage.latest)) == ("2016-09-01", "2018-10-31")
+    t = warehouse.tables
+    fact = fact_order_item(t.order_headers, t.order_lines, t.order_reviews, t.shoppers,
+                           warehouse.dims)
+    assert fact.count() == 8 and "order_item_sk" not in fact.columns
+    for name in ALL_MEASURES:
+        single = getattr(m, name)(warehouse.star, by=["seller_nk"],
+                                  where=F.col("seller_sk").isNotNull())
+        got = {r.seller_nk: r[name] for r in single.collect()}
+        assert all(_same(got[s], EXPECTED[name][i]) for i, s in ((1, "s1"), (2, "s2"))), name
