@@ -221,6 +221,28 @@ def build_star(order_headers: DataFrame, order_lines: DataFrame, order_reviews:
     )
 
 
+def star_for_orders(order_headers: DataFrame, order_lines: DataFrame, order_reviews: DataFrame,
+                    shoppers: DataFrame, dims: Dimensions) -> DataFrame:
+    """``build_star`` for a set of orders (a micro-batch or an increment).
+
+    Lines, reviews and shoppers are first narrowed to the given orders by a
+    semi-join, broadcast once a row count shows the order set small (a
+    customer id names one order, so the customer set is no larger). Lookups
+    and the order join then shuffle the increment's rows, not the history.
+    """
+    orders = delivered_orders(order_headers)
+    ids = orders.select("order_id").distinct()
+    people = orders.select("customer_id").distinct()
+    if fits_broadcast(ids):
+        ids, people = F.broadcast(ids), F.broadcast(people)
+    return build_star(
+        orders,
+        order_lines.join(ids, "order_id", "left_semi"),
+        order_reviews.join(ids, "order_id", "left_semi"),
+        shoppers.join(people, "customer_id", "left_semi"),
+        dims)
+
+
 def fact_columns(star: DataFrame, with_key: bool = False) -> DataFrame:
     """The fact's own columns (``order_item_sk`` only when ``with_key``)."""
     cols = [c for c in FACT_COLUMNS if with_key or c != "order_item_sk"]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstar.operators.fact import build_star
+from parcelstar.operators.fact import star_for_orders
 from parcelstar.plans.warehouse import Warehouse
 from parcelstar.session import ensure_checkpoint_dir, join_path
 from parcelstar.streaming.sources import read_batches
@@ -77,8 +77,8 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, fact_dir: str, mo
         .distinct()
         .join(orders_seen.select("order_id"), "order_id", "left_semi")
     )
-    rebuilt = build_star(orders_seen.join(touched, "order_id", "left_semi"), t.order_lines,
-                         reviews_seen, t.shoppers, warehouse.dims)
+    rebuilt = star_for_orders(orders_seen.join(touched, "order_id", "left_semi"), t.order_lines,
+                              reviews_seen, t.shoppers, warehouse.dims)
     rebuilt = rebuilt.withColumn(PARTITION, F.date_format("purchase_ts", "yyyyMMdd").cast("int"))
     days = orders_seen.join(touched, "order_id", "left_semi").select(
         F.date_format("order_purchase_timestamp", "yyyyMMdd").cast("int").alias(PARTITION)

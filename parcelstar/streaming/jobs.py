@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving orders, order lines and reviews.
 
 Every job reads one raw table as a file stream with its declared schema and
-the other tables in full. Nothing is dropped for arriving late: no watermark
+the other tables as static tables; jobs that build fact rows narrow those to
+each batch's orders before any lookup, so a batch shuffles its own rows. Nothing is dropped for arriving late: no watermark
 discards rows, and results for an earlier day, week, seller or order are
 revised when late rows come. Results are written per micro-batch into an
 idempotent sink (see ``sources.write_batch``); with the query checkpoint, a
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.blank import blank_plus, nullif_zero, ratio
 from parcelstar.functions.delivery import is_delivered_order, is_late, missed_sla
-from parcelstar.operators.fact import build_star
+from parcelstar.operators.fact import star_for_orders
 from parcelstar.plans import reports
 from parcelstar.plans.warehouse import Warehouse, warehouse_for
 from parcelstar.session import dataset_root, join_path
@@ -42,7 +43,7 @@ STREAMED_FACT_COLUMNS = (
 
 def _star_for_orders(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     t = warehouse.tables
-    return build_star(orders, t.order_lines, t.order_reviews, t.shoppers, warehouse.dims)
+    return star_for_orders(orders, t.order_lines, t.order_reviews, t.shoppers, warehouse.dims)
 
 
 # ---------------------------------------------------------------- fact rows
