@@ -254,6 +254,26 @@ def approx_transit_quantiles_by_month(spark: SparkSession, raw_dir: str) -> Data
     return reports.approx_transit_quantiles_by_month(_star(spark, raw_dir))
 
 
+def payment_mix_by_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment types, installments and split payments of late against on-time orders."""
+    w = wh.warehouse_for(spark, raw_dir)
+    return reports.payment_mix_by_outcome(w.star, w.tables.order_payments)
+
+
+def review_text_by_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of reviews with a title or message, and message length, by delivery outcome."""
+    w = wh.warehouse_for(spark, raw_dir)
+    return reports.review_text_by_outcome(w.star, w.tables.order_reviews)
+
+
+def seller_priority_quadrant(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.seller_priority_quadrant(_star(spark, raw_dir))
+
+
+def carrier_transit_by_route_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.carrier_transit_by_route_month(_star(spark, raw_dir))
+
+
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -203,6 +203,83 @@ LATE_RATE_BY_STATE_MONTH_SQL = measures_sql(
     [("customer_state", "customer_state")] + MONTH_SLICE,
     ["total_orders", "late_rate", "avg_transit_days"], where=DATED_ROWS)
 
+
+CARRIER_TRANSIT_BY_ROUTE_MONTH_SQL = measures_sql(
+    [("seller_state", "seller_state"), ("customer_state", "customer_state")] + MONTH_SLICE,
+    ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"], where=DATED_ROWS)
+
+_ORDER_OUTCOMES = """,
+order_outcome AS (
+    SELECT order_nk, CASE WHEN bool_or(is_late) THEN 'late' ELSE 'on_time' END AS outcome
+    FROM fact GROUP BY order_nk
+),
+outcome_orders AS (SELECT outcome, count(*) AS outcome_orders FROM order_outcome GROUP BY outcome)
+"""
+
+PAYMENT_MIX_BY_OUTCOME_SQL = WAREHOUSE_CTES + _ORDER_OUTCOMES + """,
+pay AS (
+    SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments,
+                    payment_value
+    FROM order_payments WHERE order_id IS NOT NULL
+),
+pay_rows AS (SELECT order_id, count(*) AS n FROM pay GROUP BY order_id)
+SELECT o.outcome, p.payment_type,
+       CAST(count(DISTINCT p.order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT p.order_id) AS DOUBLE) / max(t.outcome_orders) AS order_share,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(p.payment_value) AS DECIMAL(38,4)) AS payment_value,
+       CAST(sum(p.payment_installments) AS DOUBLE)
+           / nullif(count(p.payment_installments), 0) AS avg_installments,
+       CAST(count(DISTINCT CASE WHEN r.n > 1 THEN p.order_id END) AS BIGINT) AS split_orders
+FROM pay p
+JOIN order_outcome o ON o.order_nk = p.order_id
+JOIN pay_rows r ON r.order_id = p.order_id
+JOIN outcome_orders t ON t.outcome = o.outcome
+GROUP BY o.outcome, p.payment_type
+"""
+
+REVIEW_TEXT_BY_OUTCOME_SQL = WAREHOUSE_CTES + _ORDER_OUTCOMES + r""",
+rv AS (
+    SELECT o.outcome,
+           coalesce(regexp_matches(r.review_comment_title, '[^ \t\r\n]'), false) AS titled,
+           coalesce(regexp_matches(r.review_comment_message, '[^ \t\r\n]'), false) AS messaged,
+           length(r.review_comment_message) AS chars, r.review_score
+    FROM order_reviews r JOIN order_outcome o ON o.order_nk = r.order_id
+)
+SELECT outcome, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE titled) AS BIGINT) AS titled_reviews,
+       CAST(count(*) FILTER (WHERE titled) AS DOUBLE) / count(*) AS title_share,
+       CAST(count(*) FILTER (WHERE messaged) AS BIGINT) AS messaged_reviews,
+       CAST(count(*) FILTER (WHERE messaged) AS DOUBLE) / count(*) AS message_share,
+       CAST(sum(chars) FILTER (WHERE messaged) AS DOUBLE)
+           / nullif(count(*) FILTER (WHERE messaged), 0) AS avg_message_chars,
+       CAST(sum(review_score) AS DOUBLE) / nullif(count(review_score), 0) AS avg_review_score
+FROM rv GROUP BY outcome
+"""
+
+SELLER_PRIORITY_QUADRANT_SQL = f"""
+WITH scatter AS ({SELLER_SCATTER_SQL}),
+overall AS ({measures_sql(names=["late_rate"], where=SELLER_ROWS)}),
+cut AS (
+    SELECT (SELECT quantile_disc(total_revenue, 0.5) FROM scatter) AS revenue_cutoff,
+           (SELECT late_rate FROM overall) AS late_rate_cutoff
+),
+placed AS (
+    SELECT s.*, CAST(c.revenue_cutoff AS DECIMAL(38,4)) AS revenue_cutoff,
+           CAST(c.late_rate_cutoff AS DOUBLE) AS late_rate_cutoff,
+           coalesce(s.total_revenue >= c.revenue_cutoff, false) AS high_revenue,
+           coalesce(coalesce(s.late_rate, 0) > c.late_rate_cutoff, false) AS often_late
+    FROM scatter s, cut c
+)
+SELECT seller_nk, total_revenue, late_rate, total_orders, revenue_cutoff, late_rate_cutoff,
+       CASE WHEN high_revenue AND often_late THEN 'priority'
+            WHEN often_late THEN 'watch'
+            WHEN high_revenue THEN 'healthy'
+            ELSE 'long_tail' END AS quadrant,
+       high_revenue AND often_late AS is_priority
+FROM placed
+"""
+
 EXACT_ORDERS_BY_SELLER_SQL = WAREHOUSE_CTES + """
 SELECT seller_nk, CAST(count(DISTINCT order_nk) AS BIGINT) AS exact_orders
 FROM fact WHERE seller_sk IS NOT NULL GROUP BY seller_nk

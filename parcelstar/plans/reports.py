@@ -301,3 +301,163 @@ def approx_transit_quantiles_by_month(star: DataFrame, accuracy: int = 10_000) -
         F.col("_q")[1].cast("int").alias("p90_transit_days"))
 
 
+
+
+# ------------------------------------------------------------ outcome comparisons
+
+def _outcome(is_late: Column) -> Column:
+    return F.when(is_late, F.lit("late")).otherwise(F.lit("on_time"))
+
+
+def order_outcomes(star: DataFrame) -> DataFrame:
+    """One row per delivered order: ``order_nk`` and its outcome (``late`` or ``on_time``).
+
+    Lateness is an order attribute, so every item of an order carries the
+    same flag; grouping by order reuses the star's buckets by order.
+    """
+    return (star.groupBy("order_nk").agg(F.max("is_late").alias("is_late"))
+            .select("order_nk", _outcome(F.col("is_late")).alias("outcome")))
+
+
+def _orders_per_outcome(orders: DataFrame) -> DataFrame:
+    """Delivered orders per outcome; at most two rows (one per outcome), so broadcast."""
+    return F.broadcast(orders.groupBy("outcome").agg(F.count(F.lit(1)).alias("outcome_orders")))
+
+
+def payment_mix_by_outcome(star: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """How late and on-time orders were paid: per outcome and payment type.
+
+    ``orders`` counts delivered orders with at least one payment of the type
+    and ``order_share`` divides it by all delivered orders of the outcome
+    (orders without payment rows count there too); ``payments``,
+    ``payment_value`` and ``avg_installments`` are over payment rows;
+    ``split_orders`` counts orders of the type paid in more than one payment
+    row (a voucher topped up by card, say). Copies of a payment row count
+    once.
+
+    Payment rows are aggregated per (order, type) before anything is joined,
+    with partial aggregation ahead of each shuffle, so an order or a type
+    holding a large share of the rows never reaches one task as raw rows.
+    """
+    payments = (order_payments.where(F.col("order_id").isNotNull())
+                .select("order_id", "payment_sequential", "payment_type",
+                        "payment_installments", "payment_value")
+                .distinct())
+    per_type = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("payment_value").alias("payment_value"),
+        F.sum("payment_installments").alias("installments"),
+        F.count("payment_installments").alias("installment_rows"),
+    ).withColumn("order_payments", F.sum("payments").over(Window.partitionBy("order_id")))
+    orders = order_outcomes(star)
+    joined = per_type.join(orders.withColumnRenamed("order_nk", "order_id"), "order_id")
+    mix = joined.groupBy("outcome", "payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("payments").alias("payments"),
+        F.sum("payment_value").cast("decimal(38,4)").alias("payment_value"),
+        exact_mean(F.sum("installments"), F.sum("installment_rows")).alias("avg_installments"),
+        F.count(F.when(F.col("order_payments") > 1, F.lit(1))).alias("split_orders"),
+    )
+    return mix.join(_orders_per_outcome(orders), "outcome").select(
+        "outcome", "payment_type", "orders",
+        exact_mean(F.col("orders"), F.col("outcome_orders")).alias("order_share"),
+        "payments", "payment_value", "avg_installments", "split_orders",
+    )
+
+
+_HAS_TEXT = "[^ \\t\\r\\n]"  # at least one character other than a space, tab or line break
+
+
+def review_text_by_outcome(star: DataFrame, order_reviews: DataFrame) -> DataFrame:
+    """Whether late and on-time orders get written reviews, and how long they are.
+
+    Per outcome, over the review rows of delivered orders (counted as they
+    come, as in the order review score): reviews, reviews with a title and
+    with a message (holding more than blanks) and their shares, mean message
+    length in characters over reviews with a message (whole messages), and
+    mean review score.
+
+    Reviews are reduced to one row per order (with partial aggregation
+    before the shuffle) before they are joined to the orders.
+    """
+    titled = F.coalesce(F.col("review_comment_title").rlike(_HAS_TEXT), F.lit(False))
+    messaged = F.coalesce(F.col("review_comment_message").rlike(_HAS_TEXT), F.lit(False))
+    per_order = order_reviews.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(titled, F.lit(1))).alias("titled"),
+        F.count(F.when(messaged, F.lit(1))).alias("messaged"),
+        F.sum(F.when(messaged, F.length("review_comment_message"))).alias("message_chars"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
+    )
+    orders = order_outcomes(star).withColumnRenamed("order_nk", "order_id")
+    return per_order.join(orders, "order_id").groupBy("outcome").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("titled").alias("titled_reviews"),
+        exact_mean(F.sum("titled"), F.sum("reviews")).alias("title_share"),
+        F.sum("messaged").alias("messaged_reviews"),
+        exact_mean(F.sum("messaged"), F.sum("reviews")).alias("message_share"),
+        exact_mean(F.sum("message_chars"), F.sum("messaged")).alias("avg_message_chars"),
+        exact_mean(F.sum("score_sum"), F.sum("scored")).alias("avg_review_score"),
+    )
+
+
+QUADRANTS = {
+    (True, True): "priority",      # high revenue, late more often than overall
+    (False, True): "watch",        # low revenue, late more often than overall
+    (True, False): "healthy",      # high revenue, late no more often than overall
+    (False, False): "long_tail",   # low revenue, late no more often than overall
+}
+
+
+def priority_cutoffs(star: DataFrame, min_orders: int = 1,
+                     accuracy: int = 100_000) -> tuple[object, float | None]:
+    """(median seller revenue, overall late rate) that split the seller scatter.
+
+    The median is the lower middle value of the sellers' revenues, from
+    ``percentile_approx``: its summary is bounded by ``accuracy`` and merges
+    partially before the shuffle, and it is exact while there are fewer
+    sellers than ``accuracy`` (beyond that its rank error is at most
+    sellers / accuracy). The late rate is late orders over all orders of
+    items with a seller. Both are one row, so collecting them is bounded.
+    """
+    sellers = seller_scatter(star, min_orders)
+    revenue = sellers.agg(F.percentile_approx("total_revenue", 0.5, accuracy)).first()[0]
+    overall = measures(_sellers_only(star), ["late_rate"]).first()
+    return revenue, None if overall is None else overall[0]
+
+
+def seller_priority_quadrant(star: DataFrame, min_orders: int = 1,
+                             accuracy: int = 100_000) -> DataFrame:
+    """Sellers of the revenue against late-rate scatter placed in four quadrants.
+
+    A seller has high revenue at or above the median seller revenue and is
+    late often when its late rate is above the overall late rate (no late
+    orders counts as a rate of 0). ``priority`` sellers are both.
+    """
+    revenue_cut, late_cut = priority_cutoffs(star, min_orders, accuracy)
+    high_revenue = F.coalesce(F.col("total_revenue") >= F.lit(revenue_cut), F.lit(False))
+    often_late = F.coalesce(F.coalesce(F.col("late_rate"), F.lit(0.0)) > F.lit(late_cut),
+                            F.lit(False))
+    quadrant = F.when(high_revenue & often_late, F.lit(QUADRANTS[(True, True)])) \
+        .when(often_late, F.lit(QUADRANTS[(False, True)])) \
+        .when(high_revenue, F.lit(QUADRANTS[(True, False)])) \
+        .otherwise(F.lit(QUADRANTS[(False, False)]))
+    return seller_scatter(star, min_orders).select(
+        "seller_nk", "total_revenue", "late_rate", "total_orders",
+        F.lit(revenue_cut).cast("decimal(38,4)").alias("revenue_cutoff"),
+        F.lit(late_cut).cast("double").alias("late_rate_cutoff"),
+        quadrant.alias("quadrant"),
+        (high_revenue & often_late).alias("is_priority"),
+    )
+
+
+def carrier_transit_by_route_month(star: DataFrame) -> DataFrame:
+    """Orders, late rate, hand-over and transit days per route and purchase month.
+
+    A route runs from the seller's state to the customer's state; following
+    each route month by month shows where a carrier slowdown starts.
+    """
+    rows = star.where(F.col("purchase_date_sk").isNotNull())
+    return measures(rows, ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
+                    by=["seller_state", "customer_state", "year", "month"])

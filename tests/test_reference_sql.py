@@ -69,6 +69,10 @@ CASES = [
     (jobs.late_rate_by_category_and_state, r.LATE_RATE_BY_CATEGORY_AND_STATE_SQL),
     (jobs.fault_split_by_seller, r.FAULT_SPLIT_BY_SELLER_SQL),
     (jobs.late_rate_by_state_month, r.LATE_RATE_BY_STATE_MONTH_SQL),
+    (jobs.carrier_transit_by_route_month, r.CARRIER_TRANSIT_BY_ROUTE_MONTH_SQL),
+    (jobs.payment_mix_by_outcome, r.PAYMENT_MIX_BY_OUTCOME_SQL),
+    (jobs.review_text_by_outcome, r.REVIEW_TEXT_BY_OUTCOME_SQL),
+    (jobs.seller_priority_quadrant, r.SELLER_PRIORITY_QUADRANT_SQL),
     (stream_jobs.stream_orders_to_fact, r.STREAMED_FACT_SQL),
     (stream_jobs.stream_daily_late_rate, r.DAILY_LATE_RATE_SQL),
     (stream_jobs.stream_review_impact, r.REVIEW_IMPACT_SQL),
