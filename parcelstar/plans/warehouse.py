@@ -165,11 +165,17 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str, staging_dir: str,
     Counts are read back from what was written.
     """
     tables = read_staging(spark, raw_dir, fmt)
-    for name, df in tables.items():
-        write_table(df, join_path(staging_dir, name))
+    _write_all({join_path(staging_dir, name): df for name, df in tables.items()})
     return table_counts(read_written_staging(spark, staging_dir), RAW_TABLES)
 
 
+def _write_all(targets: dict[str, DataFrame], writer=write_table) -> None:
+    """Write independent tables as concurrent Spark jobs (small tables leave slots idle)."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(writer, df, path) for path, df in targets.items()]:
+            done.result()
+
+
 def read_written_staging(spark: SparkSession, staging_dir: str) -> Tables:
     return Tables({name: spark.read.parquet(join_path(staging_dir, name)) for name in RAW_TABLES})
 
@@ -217,11 +223,10 @@ def build_warehouse_run(spark: SparkSession, raw_dir: str, root: str, fmt: str =
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = join_path(root, "runs", run_id)
     wh = build_frames(spark, staging, date_start, date_end)
-    for name, df in wh.table_map().items():
-        if name == "fact_order_item":
-            write_fact_layout(df, join_path(run_dir, name))
-        else:
-            write_table(df, join_path(run_dir, name))
+    tables = wh.table_map()
+    fact = tables.pop("fact_order_item")
+    _write_all({join_path(run_dir, name): df for name, df in tables.items()})
+    write_fact_layout(fact, join_path(run_dir, "fact_order_item"))
     written = read_run(spark, run_dir)
     summary_star = assemble_star(written["fact_order_item"], dimensions_of(written))
     write_table(order_delivery_summary(summary_star), join_path(run_dir, "order_delivery_summary"))
