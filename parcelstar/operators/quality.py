@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.delivery import is_delivered_order, is_delivered_status
-from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.joins import fits_broadcast
 
 # Foreign keys of the fact checked for orphans: dimension name, fact column,
 # dimension table and its key column.
@@ -82,14 +82,26 @@ def reconcile_rows(fact: DataFrame, order_lines: DataFrame, order_headers: DataF
 
 
 def orphan_counts(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-NULL product, customer, seller or date key has no dimension row."""
+    """Fact rows whose non-NULL product, customer, seller or date key has no dimension row.
+
+    A dimension proven small is broadcast and the fact's key column is
+    checked where it lies, without a shuffle. Otherwise the fact's rows are
+    first counted per key (partially, before the shuffle), so the anti join
+    moves one row per distinct key and a key holding many rows costs no
+    more than any other.
+    """
     parts = []
     for label, fact_col, dim_name, dim_col in FOREIGN_KEYS:
-        keys = broadcast_if_small(dims[dim_name].select(F.col(dim_col).alias(fact_col)).distinct())
-        orphans = (fact.select(fact_col).where(F.col(fact_col).isNotNull())
-                   .join(keys, fact_col, "left_anti"))
-        parts.append(orphans.agg(F.lit(label).alias("dimension"),
-                                 F.count(F.lit(1)).alias("orphan_rows")))
+        keys = dims[dim_name].select(F.col(dim_col).alias(fact_col)).distinct()
+        present = fact.select(fact_col).where(F.col(fact_col).isNotNull())
+        if fits_broadcast(keys):
+            orphan_rows = present.join(F.broadcast(keys), fact_col, "left_anti") \
+                .agg(F.count(F.lit(1)).alias("orphan_rows"))
+        else:
+            per_key = present.groupBy(fact_col).agg(F.count(F.lit(1)).alias("_rows"))
+            orphan_rows = per_key.join(keys, fact_col, "left_anti").agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"))
+        parts.append(orphan_rows.select(F.lit(label).alias("dimension"), "orphan_rows"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

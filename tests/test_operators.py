@@ -149,3 +149,29 @@ def test_lookup_join_splits_a_hot_key(spark):
         assert joined.where(F.col("v").isNull()).count() == 398
     finally:
         spark.conf.unset("parcelstar.skew.hotKeyRows")
+
+
+def test_orphan_counts_agree_with_and_without_broadcast(spark):
+    from parcelstar.operators.quality import orphan_counts
+
+    # Seller 1 holds 600 of 1000 rows; sellers 900.. and product 7 have no dimension row.
+    fact = spark.range(0, 1000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(7)).otherwise(F.lit(1)).cast("long").alias("product_sk"),
+        F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id")).cast("long")
+        .alias("customer_sk"),
+        F.when(F.col("id") < 600, F.lit(1)).otherwise(F.col("id")).cast("long").alias("seller_sk"),
+        F.lit(20170101).alias("purchase_date_sk"),
+    )
+    dims = {
+        "dim_product": spark.range(1, 4).withColumnRenamed("id", "product_sk"),
+        "dim_customer": spark.range(0, 1000).withColumnRenamed("id", "customer_sk"),
+        "dim_seller": spark.range(0, 900).withColumnRenamed("id", "seller_sk"),
+        "dim_date": spark.createDataFrame([(20170101,)], "date_sk int"),
+    }
+    want = {"product": 100, "customer": 0, "seller": 100, "date": 0}
+    assert dict(orphan_counts(fact, dims).collect()) == want
+    spark.conf.set("parcelstar.broadcast.maxRows", "0")
+    try:
+        assert dict(orphan_counts(fact, dims).collect()) == want
+    finally:
+        spark.conf.unset("parcelstar.broadcast.maxRows")
