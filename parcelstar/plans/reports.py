@@ -18,6 +18,7 @@ from parcelstar.functions.geo import haversine_km
 from parcelstar.operators.dimensions import merge_category_column
 from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.operators.measures import ALL_MEASURES, measures
+from parcelstar.session import ensure_checkpoint_dir
 
 ROLES = ("customer", "seller")
 
@@ -410,8 +411,8 @@ QUADRANTS = {
 }
 
 
-def priority_cutoffs(star: DataFrame, min_orders: int = 1,
-                     accuracy: int = 100_000) -> tuple[object, float | None]:
+def priority_cutoffs(star: DataFrame, min_orders: int = 1, accuracy: int = 100_000,
+                     sellers: DataFrame | None = None) -> tuple[object, float | None]:
     """(median seller revenue, overall late rate) that split the seller scatter.
 
     The median is the lower middle value of the sellers' revenues, from
@@ -420,8 +421,10 @@ def priority_cutoffs(star: DataFrame, min_orders: int = 1,
     sellers than ``accuracy`` (beyond that its rank error is at most
     sellers / accuracy). The late rate is late orders over all orders of
     items with a seller. Both are one row, so collecting them is bounded.
+    ``sellers`` is the seller scatter when the caller already has it.
     """
-    sellers = seller_scatter(star, min_orders)
+    if sellers is None:
+        sellers = seller_scatter(star, min_orders)
     revenue = sellers.agg(F.percentile_approx("total_revenue", 0.5, accuracy)).first()[0]
     overall = measures(_sellers_only(star), ["late_rate"]).first()
     return revenue, None if overall is None else overall[0]
@@ -434,8 +437,14 @@ def seller_priority_quadrant(star: DataFrame, min_orders: int = 1,
     A seller has high revenue at or above the median seller revenue and is
     late often when its late rate is above the overall late rate (no late
     orders counts as a rate of 0). ``priority`` sellers are both.
+
+    The scatter is written once to the session's checkpoint folder, so the
+    cut-offs and the placement read it instead of recomputing the seller
+    measures from the star.
     """
-    revenue_cut, late_cut = priority_cutoffs(star, min_orders, accuracy)
+    ensure_checkpoint_dir(star.sparkSession)
+    scatter = seller_scatter(star, min_orders).checkpoint(eager=True)
+    revenue_cut, late_cut = priority_cutoffs(star, min_orders, accuracy, sellers=scatter)
     high_revenue = F.coalesce(F.col("total_revenue") >= F.lit(revenue_cut), F.lit(False))
     often_late = F.coalesce(F.coalesce(F.col("late_rate"), F.lit(0.0)) > F.lit(late_cut),
                             F.lit(False))
@@ -443,7 +452,7 @@ def seller_priority_quadrant(star: DataFrame, min_orders: int = 1,
         .when(often_late, F.lit(QUADRANTS[(False, True)])) \
         .when(high_revenue, F.lit(QUADRANTS[(True, False)])) \
         .otherwise(F.lit(QUADRANTS[(False, False)]))
-    return seller_scatter(star, min_orders).select(
+    return scatter.select(
         "seller_nk", "total_revenue", "late_rate", "total_orders",
         F.lit(revenue_cut).cast("decimal(38,4)").alias("revenue_cutoff"),
         F.lit(late_cut).cast("double").alias("late_rate_cutoff"),
