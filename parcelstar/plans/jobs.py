@@ -82,9 +82,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def validate_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = wh.warehouse_for(spark, raw_dir)
-    tables = w.table_map()
-    dims = {k: v for k, v in tables.items() if k != "fact_order_item"}
-    return quality.validation_report(w.fact_rows, dims, w.tables.order_lines,
+    return quality.validation_report(w.fact_rows, w.dim_map(), w.tables.order_lines,
                                      w.tables.order_headers)
 
 
@@ -288,8 +286,7 @@ def reconcile_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orphan_key_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = wh.warehouse_for(spark, raw_dir)
-    dims = {k: v for k, v in w.table_map().items() if k != "fact_order_item"}
-    return quality.orphan_counts(w.fact_rows, dims)
+    return quality.orphan_counts(w.fact_rows, w.dim_map())
 
 
 def fact_null_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

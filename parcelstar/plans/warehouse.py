@@ -82,13 +82,17 @@ class Warehouse:
             self._keyed_fact.append(with_row_key(self.fact_rows, "order_item_sk"))
         return self._keyed_fact[0]
 
-    def table_map(self) -> dict[str, DataFrame]:
+    def dim_map(self) -> dict[str, DataFrame]:
+        """The five dimensions by table name (does not number the fact)."""
         return {
             "dim_date": self.dims.date, "dim_geography": self.dims.geography,
             "dim_customer": self.dims.customer, "dim_product": self.dims.product,
-            "dim_seller": self.dims.seller, "fact_order_item": self.fact,
+            "dim_seller": self.dims.seller,
         }
 
+    def table_map(self) -> dict[str, DataFrame]:
+        return {**self.dim_map(), "fact_order_item": self.fact}
+
 
 def build_dimensions(spark: SparkSession, tables: Tables, date_start: str = DATE_START,
                      date_end: str = DATE_END) -> Dimensions:
