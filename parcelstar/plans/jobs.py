@@ -272,6 +272,15 @@ def carrier_transit_by_route_month(spark: SparkSession, raw_dir: str) -> DataFra
     return reports.carrier_transit_by_route_month(_star(spark, raw_dir))
 
 
+def measures_by_purchase_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = wh.warehouse_for(spark, raw_dir)
+    return reports.measures_by_purchase_weekday(w.star, w.dims.date)
+
+
+def estimate_padding_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.estimate_padding_by_state(_star(spark, raw_dir))
+
+
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

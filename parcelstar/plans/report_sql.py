@@ -280,6 +280,31 @@ SELECT seller_nk, total_revenue, late_rate, total_orders, revenue_cutoff, late_r
 FROM placed
 """
 
+
+_PURCHASE_DAY = "strptime(CAST(purchase_date_sk AS VARCHAR), '%Y%m%d')"
+
+MEASURES_BY_PURCHASE_WEEKDAY_SQL = measures_sql(
+    [(f"CAST(dayofweek({_PURCHASE_DAY}) + 1 AS INTEGER)", "day_of_week"),
+     (f"strftime({_PURCHASE_DAY}, '%A')", "day_name")], where=DATED_ROWS)
+
+ESTIMATE_PADDING_BY_STATE_SQL = WAREHOUSE_CTES + """,
+per_order AS (
+    SELECT order_nk, max(customer_state) AS customer_state, bool_or(is_late) AS is_late,
+           max(date_diff('day', CAST(purchase_ts AS DATE), CAST(estimated_ts AS DATE)))
+               AS promised_days,
+           max(date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)))
+               AS actual_days
+    FROM fact GROUP BY order_nk
+)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS orders,
+       CAST(nullif(count(*) FILTER (WHERE is_late), 0) AS DOUBLE) / count(*) AS late_rate,
+       CAST(sum(promised_days) AS DOUBLE) / nullif(count(promised_days), 0) AS avg_promised_days,
+       CAST(sum(actual_days) AS DOUBLE) / nullif(count(actual_days), 0) AS avg_actual_days,
+       CAST(sum(promised_days - actual_days) AS DOUBLE)
+           / nullif(count(promised_days - actual_days), 0) AS avg_margin_days
+FROM per_order GROUP BY customer_state
+"""
+
 EXACT_ORDERS_BY_SELLER_SQL = WAREHOUSE_CTES + """
 SELECT seller_nk, CAST(count(DISTINCT order_nk) AS BIGINT) AS exact_orders
 FROM fact WHERE seller_sk IS NOT NULL GROUP BY seller_nk

@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstar.functions.blank import exact_mean
+from parcelstar.functions.blank import exact_mean, nullif_zero, ratio
+from parcelstar.functions.delivery import day_count
 from parcelstar.functions.geo import haversine_km
 from parcelstar.operators.dimensions import merge_category_column
 from parcelstar.operators.joins import broadcast_if_small
@@ -470,3 +471,41 @@ def carrier_transit_by_route_month(star: DataFrame) -> DataFrame:
     rows = star.where(F.col("purchase_date_sk").isNotNull())
     return measures(rows, ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
                     by=["seller_state", "customer_state", "year", "month"])
+
+
+def measures_by_purchase_weekday(star: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The fourteen measures per day of the week of purchase (Sunday = 1).
+
+    Day attributes come from the date dimension, which is bounded by its
+    calendar span and so always broadcast: the lookup adds no shuffle.
+    """
+    days = F.broadcast(dim_date.select(F.col("date_sk").alias("purchase_date_sk"),
+                                       "day_of_week", "day_name"))
+    rows = star.where(F.col("purchase_date_sk").isNotNull()).join(days, "purchase_date_sk")
+    return measures_by(rows, ["day_of_week", "day_name"])
+
+
+def estimate_padding_by_state(star: DataFrame) -> DataFrame:
+    """Promised against actual delivery days per customer state, at order grain.
+
+    Promised days run from the purchase date to the estimated date, actual
+    days from the purchase date to arrival (calendar dates); the margin is
+    promised minus actual, positive when the parcel came before its date.
+    States whose estimates leave little margin are where lateness comes from
+    optimistic promises rather than slow carriers. Orders are reduced first
+    (the star's buckets by order), then states with partial aggregation.
+    """
+    orders = star.groupBy("order_nk").agg(
+        F.max("customer_state").alias("customer_state"),
+        F.max("is_late").alias("is_late"),
+        F.max(day_count(F.col("estimated_ts"), F.col("purchase_ts"))).alias("promised_days"),
+        F.max(day_count(F.col("delivered_ts"), F.col("purchase_ts"))).alias("actual_days"),
+    ).withColumn("margin_days", F.col("promised_days") - F.col("actual_days"))
+    late = F.count(F.when(F.col("is_late"), F.lit(1)))
+    return orders.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        ratio(nullif_zero(late), F.count(F.lit(1))).alias("late_rate"),
+        exact_mean(F.sum("promised_days"), F.count("promised_days")).alias("avg_promised_days"),
+        exact_mean(F.sum("actual_days"), F.count("actual_days")).alias("avg_actual_days"),
+        exact_mean(F.sum("margin_days"), F.count("margin_days")).alias("avg_margin_days"),
+    )

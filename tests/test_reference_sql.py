@@ -73,6 +73,8 @@ CASES = [
     (jobs.payment_mix_by_outcome, r.PAYMENT_MIX_BY_OUTCOME_SQL),
     (jobs.review_text_by_outcome, r.REVIEW_TEXT_BY_OUTCOME_SQL),
     (jobs.seller_priority_quadrant, r.SELLER_PRIORITY_QUADRANT_SQL),
+    (jobs.measures_by_purchase_weekday, r.MEASURES_BY_PURCHASE_WEEKDAY_SQL),
+    (jobs.estimate_padding_by_state, r.ESTIMATE_PADDING_BY_STATE_SQL),
     (stream_jobs.stream_orders_to_fact, r.STREAMED_FACT_SQL),
     (stream_jobs.stream_daily_late_rate, r.DAILY_LATE_RATE_SQL),
     (stream_jobs.stream_review_impact, r.REVIEW_IMPACT_SQL),
