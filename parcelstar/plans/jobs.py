@@ -281,6 +281,11 @@ def estimate_padding_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.estimate_padding_by_state(_star(spark, raw_dir))
 
 
+def repeat_purchase_after_late(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeat purchases of customers whose first delivered order was late or on time."""
+    return reports.repeat_purchase_after_late(_star(spark, raw_dir))
+
+
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

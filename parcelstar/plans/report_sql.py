@@ -305,6 +305,27 @@ SELECT customer_state, CAST(count(*) AS BIGINT) AS orders,
 FROM per_order GROUP BY customer_state
 """
 
+
+REPEAT_PURCHASE_AFTER_LATE_SQL = WAREHOUSE_CTES + """,
+per_order AS (
+    SELECT order_nk, max(customer_nk) AS customer_nk, min(purchase_ts) AS purchase_ts,
+           bool_or(is_late) AS is_late
+    FROM fact WHERE customer_nk IS NOT NULL GROUP BY order_nk
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_nk
+                                 ORDER BY purchase_ts NULLS FIRST, order_nk) AS rn,
+           count(*) OVER (PARTITION BY customer_nk) AS orders
+    FROM per_order
+)
+SELECT CASE WHEN is_late THEN 'late' ELSE 'on_time' END AS first_order_outcome,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE orders > 1) AS BIGINT) AS repeat_customers,
+       CAST(nullif(count(*) FILTER (WHERE orders > 1), 0) AS DOUBLE) / count(*) AS repeat_rate,
+       CAST(sum(orders) AS DOUBLE) / count(*) AS avg_orders_per_customer
+FROM ranked WHERE rn = 1 GROUP BY is_late
+"""
+
 EXACT_ORDERS_BY_SELLER_SQL = WAREHOUSE_CTES + """
 SELECT seller_nk, CAST(count(DISTINCT order_nk) AS BIGINT) AS exact_orders
 FROM fact WHERE seller_sk IS NOT NULL GROUP BY seller_nk

@@ -509,3 +509,33 @@ def estimate_padding_by_state(star: DataFrame) -> DataFrame:
         exact_mean(F.sum("actual_days"), F.count("actual_days")).alias("avg_actual_days"),
         exact_mean(F.sum("margin_days"), F.count("margin_days")).alias("avg_margin_days"),
     )
+
+
+def repeat_purchase_after_late(star: DataFrame) -> DataFrame:
+    """Whether customers come back after a late first delivery.
+
+    Customers (people, by their unique id) are split by the outcome of their
+    first delivered order (earliest purchase time, ties by order id); a
+    repeat customer has more than one delivered order. Per outcome:
+    customers, repeat customers, the repeat rate and mean orders per
+    customer. Each step is an aggregate (the first order is the minimum of a
+    (purchase time, order, flag) struct), so a customer with many orders is
+    reduced before its rows leave their task.
+    """
+    orders = star.where(F.col("customer_nk").isNotNull()).groupBy("order_nk").agg(
+        F.max("customer_nk").alias("customer_nk"),
+        F.min("purchase_ts").alias("purchase_ts"),
+        F.max("is_late").alias("is_late"),
+    )
+    customers = orders.groupBy("customer_nk").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min(F.struct("purchase_ts", "order_nk", "is_late")).alias("first_order"),
+    )
+    repeat = F.count(F.when(F.col("orders") > 1, F.lit(1)))
+    return customers.groupBy(_outcome(F.col("first_order.is_late")).alias("first_order_outcome")) \
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            repeat.alias("repeat_customers"),
+            ratio(nullif_zero(repeat), F.count(F.lit(1))).alias("repeat_rate"),
+            exact_mean(F.sum("orders"), F.count(F.lit(1))).alias("avg_orders_per_customer"),
+        )

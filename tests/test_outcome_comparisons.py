@@ -1,8 +1,8 @@
-"""Payment mix, review text and seller quadrants on a hand-computed star.
+"""Payment mix, review text, seller quadrants and repeat purchases on hand-computed stars.
 
-All orders, sellers, payments and review texts below are made up for the
-tests. Orders a1, a4 and a7 are late; a8's item has no resolved seller; x9
-is not a delivered order, so its payment and review are ignored.
+All orders, customers, sellers, payments and review texts below are made up
+for the tests. Orders a1, a4 and a7 are late; a8's item has no resolved
+seller; x9 is not a delivered order, so its payment and review are ignored.
 """
 
 from __future__ import annotations
@@ -135,3 +135,34 @@ def test_outcome_comparisons_on_empty_input(spark, star):
     assert reports.payment_mix_by_outcome(empty, payments).count() == 0
     assert reports.review_text_by_outcome(empty, reviews).count() == 0
     assert reports.seller_priority_quadrant(empty).count() == 0
+
+
+def test_repeat_purchase_after_late(spark):
+    import datetime as dt
+
+    def order(nk, customer, when, late):
+        return (nk, customer, dt.datetime.fromisoformat(when), late)
+
+    rows = [
+        order("b1", "c1", "2017-01-01 09:00", True),
+        order("b1", "c1", "2017-01-01 09:00", True),  # a second item of b1
+        order("b2", "c1", "2017-02-01 09:00", False),
+        order("b3", "c2", "2017-01-05 09:00", False),
+        order("b4", "c3", "2017-03-01 10:00", False),  # same time as b5: b4 is first by id
+        order("b5", "c3", "2017-03-01 10:00", True),
+        order("b6", "c4", "2017-04-01 09:00", True),
+        order("b7", None, "2017-01-01 09:00", True),  # no resolved customer: left out
+        order("b8", "c5", "2017-05-01 09:00", False),
+    ]
+    star = spark.createDataFrame(
+        rows, "order_nk string, customer_nk string, purchase_ts timestamp_ntz, is_late boolean")
+    got = _rows(reports.repeat_purchase_after_late(star), ["first_order_outcome"])
+    want = {
+        ("late",): dict(customers=2, repeat_customers=1, repeat_rate=0.5,
+                        avg_orders_per_customer=1.5),
+        ("on_time",): dict(customers=3, repeat_customers=1, repeat_rate=1 / 3,
+                           avg_orders_per_customer=4 / 3),
+    }
+    assert set(got) == set(want)
+    for key, values in want.items():
+        assert all(_close(got[key][c], v) for c, v in values.items()), (key, got[key])
