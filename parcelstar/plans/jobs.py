@@ -286,6 +286,11 @@ def repeat_purchase_after_late(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.repeat_purchase_after_late(_star(spark, raw_dir))
 
 
+def late_rate_by_product_weight(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = wh.warehouse_for(spark, raw_dir)
+    return reports.late_rate_by_product_weight(w.star, w.dims.product)
+
+
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -326,6 +326,16 @@ SELECT CASE WHEN is_late THEN 'late' ELSE 'on_time' END AS first_order_outcome,
 FROM ranked WHERE rn = 1 GROUP BY is_late
 """
 
+
+_WEIGHT_BAND = ("(SELECT CASE " + " ".join(
+    f"WHEN d.weight_g >= {e} THEN {e}" for e in (20000, 10000, 5000, 2000, 1000, 500, 0))
+    + " END FROM dim_product d WHERE d.product_sk = fact.product_sk)")
+
+LATE_RATE_BY_PRODUCT_WEIGHT_SQL = measures_sql(
+    [(_WEIGHT_BAND, "weight_band_start_g")],
+    ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
+    where="product_sk IS NOT NULL")
+
 EXACT_ORDERS_BY_SELLER_SQL = WAREHOUSE_CTES + """
 SELECT seller_nk, CAST(count(DISTINCT order_nk) AS BIGINT) AS exact_orders
 FROM fact WHERE seller_sk IS NOT NULL GROUP BY seller_nk

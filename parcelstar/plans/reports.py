@@ -17,7 +17,7 @@ from parcelstar.functions.blank import exact_mean, nullif_zero, ratio
 from parcelstar.functions.delivery import day_count
 from parcelstar.functions.geo import haversine_km
 from parcelstar.operators.dimensions import merge_category_column
-from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.joins import broadcast_if_small, lookup_join
 from parcelstar.operators.measures import ALL_MEASURES, measures
 from parcelstar.session import ensure_checkpoint_dir
 
@@ -539,3 +539,28 @@ def repeat_purchase_after_late(star: DataFrame) -> DataFrame:
             ratio(nullif_zero(repeat), F.count(F.lit(1))).alias("repeat_rate"),
             exact_mean(F.sum("orders"), F.count(F.lit(1))).alias("avg_orders_per_customer"),
         )
+
+
+# Lower edges, in grams, of the product weight bands (the last band is open).
+WEIGHT_BANDS_G = (0, 500, 1000, 2000, 5000, 10000, 20000)
+
+
+def _band_start(value: Column, edges: Sequence[int]) -> Column:
+    """The largest edge at or below ``value``; NULL for NULL or values below the first edge."""
+    return F.coalesce(*[F.when(value >= e, F.lit(e)) for e in sorted(edges, reverse=True)])
+
+
+def late_rate_by_product_weight(star: DataFrame, dim_product: DataFrame,
+                                edges: Sequence[int] = WEIGHT_BANDS_G) -> DataFrame:
+    """Orders, late rate, hand-over and transit days per band of product weight.
+
+    Weight is a product attribute, so an order with light and heavy items
+    counts once in each of their bands. The product lookup broadcasts the
+    product table only after a row count proves it small, else it is a
+    shuffle join with heavy-hitter products salted.
+    """
+    products = dim_product.select(
+        "product_sk", _band_start(F.col("weight_g"), edges).alias("weight_band_start_g"))
+    rows = lookup_join(star.where(F.col("product_sk").isNotNull()), products, "product_sk")
+    return measures(rows, ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
+                    by=["weight_band_start_g"])
