@@ -291,6 +291,11 @@ def late_rate_by_product_weight(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.late_rate_by_product_weight(w.star, w.dims.product)
 
 
+def late_rate_by_package_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = wh.warehouse_for(spark, raw_dir)
+    return reports.late_rate_by_package_volume(w.star, w.dims.product)
+
+
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -336,6 +336,17 @@ LATE_RATE_BY_PRODUCT_WEIGHT_SQL = measures_sql(
     ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
     where="product_sk IS NOT NULL")
 
+
+_VOLUME = "CAST(d.length_cm AS BIGINT) * d.height_cm * d.width_cm"
+_VOLUME_BAND = ("(SELECT CASE " + " ".join(
+    f"WHEN {_VOLUME} >= {e} THEN {e}" for e in (100000, 50000, 20000, 10000, 5000, 1000, 0))
+    + " END FROM dim_product d WHERE d.product_sk = fact.product_sk)")
+
+LATE_RATE_BY_PACKAGE_VOLUME_SQL = measures_sql(
+    [(_VOLUME_BAND, "volume_band_start_cm3")],
+    ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
+    where="product_sk IS NOT NULL")
+
 EXACT_ORDERS_BY_SELLER_SQL = WAREHOUSE_CTES + """
 SELECT seller_nk, CAST(count(DISTINCT order_nk) AS BIGINT) AS exact_orders
 FROM fact WHERE seller_sk IS NOT NULL GROUP BY seller_nk

@@ -564,3 +564,23 @@ def late_rate_by_product_weight(star: DataFrame, dim_product: DataFrame,
     rows = lookup_join(star.where(F.col("product_sk").isNotNull()), products, "product_sk")
     return measures(rows, ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
                     by=["weight_band_start_g"])
+
+
+# Lower edges, in cubic centimetres, of the package volume bands (the last band is open).
+VOLUME_BANDS_CM3 = (0, 1000, 5000, 10000, 20000, 50000, 100000)
+
+
+def late_rate_by_package_volume(star: DataFrame, dim_product: DataFrame,
+                                edges: Sequence[int] = VOLUME_BANDS_CM3) -> DataFrame:
+    """Orders, late rate, hand-over and transit days per band of package volume.
+
+    Volume is length × height × width of the product's package; a product
+    missing any side has no band. Lookup and counting as for weight bands.
+    """
+    volume = (F.col("length_cm").cast("long") * F.col("height_cm").cast("long")
+              * F.col("width_cm").cast("long"))
+    products = dim_product.select(
+        "product_sk", _band_start(volume, edges).alias("volume_band_start_cm3"))
+    rows = lookup_join(star.where(F.col("product_sk").isNotNull()), products, "product_sk")
+    return measures(rows, ["total_orders", "late_rate", "avg_handoff_days", "avg_transit_days"],
+                    by=["volume_band_start_cm3"])

@@ -77,6 +77,7 @@ CASES = [
     (jobs.estimate_padding_by_state, r.ESTIMATE_PADDING_BY_STATE_SQL),
     (jobs.repeat_purchase_after_late, r.REPEAT_PURCHASE_AFTER_LATE_SQL),
     (jobs.late_rate_by_product_weight, r.LATE_RATE_BY_PRODUCT_WEIGHT_SQL),
+    (jobs.late_rate_by_package_volume, r.LATE_RATE_BY_PACKAGE_VOLUME_SQL),
     (stream_jobs.stream_orders_to_fact, r.STREAMED_FACT_SQL),
     (stream_jobs.stream_daily_late_rate, r.DAILY_LATE_RATE_SQL),
     (stream_jobs.stream_review_impact, r.REVIEW_IMPACT_SQL),
