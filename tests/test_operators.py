@@ -102,6 +102,24 @@ def test_report_plans_have_no_python_udf_or_cartesian_product(spark, small_dir):
             assert bad not in plan, (job.__name__, bad)
 
 
+def test_outcome_comparisons_stay_on_the_jvm_and_reuse_order_buckets(spark, small_dir):
+    for job in (jobs.payment_mix_by_outcome, jobs.review_text_by_outcome,
+                jobs.repeat_purchase_after_late, jobs.estimate_padding_by_state,
+                jobs.late_rate_by_product_weight, jobs.seller_priority_quadrant):
+        plan = _plan(job(spark, small_dir))
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                    "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (job.__name__, bad)
+    # Grouping by order reads the star's buckets, so only the state step shuffles.
+    padding = _plan(jobs.estimate_padding_by_state(spark, small_dir))
+    assert "hashpartitioning(order_nk" not in padding
+    assert "hashpartitioning(customer_state" in padding
+    # Review text reads four of the seven review columns.
+    reviews = _plan(jobs.review_text_by_outcome(spark, small_dir))
+    assert ("ReadSchema: struct<order_id:string,review_score:int,review_comment_title:string,"
+            "review_comment_message:string>") in reviews
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     df = jobs.seller_city_anomalies(spark, small_dir)
     plan = _plan(df)
