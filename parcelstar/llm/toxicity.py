@@ -65,50 +65,54 @@ class SeverityModel:
         return _logistic(margins[:, None] + self.offsets)
 
 
-def fit_severity(documents: DataFrame, grades: DataFrame, most_rows: int = 20_000) -> SeverityModel:
+def _telling_words(rows: DataFrame, clean: int, toxic: int, most: int) -> list:
+    """The words whose shares in clean and in toxic texts differ most clearly."""
+    held = rows.select((F.col("grade") > 0).alias("bad"), F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("bad").alias("in_toxic"), F.count("*").alias("held")).where("held >= 3")
+    pooled = F.col("held") / (clean + toxic)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / max(clean, 1) + 1 / max(toxic, 1))) + 1e-9
+    apart = F.abs(F.col("in_toxic") / max(toxic, 1) - (F.col("held") - F.col("in_toxic")) / max(clean, 1)) / error
+    return held.withColumn("apart", apart).where(F.col("apart") > _SIGNIFICANT).orderBy(F.desc("apart"), "word").limit(most).collect()
+
+
+def fit_severity(documents: DataFrame, grades: DataFrame, most_rows: int = 20_000, most_words: int = 400) -> SeverityModel:
     """Learn from ``grades`` (``doc_id``, ``grade`` 0, 1, ...) and the texts of ``documents``.
 
     At most ``most_rows`` graded rows are used, chosen by the hashes of their ids,
-    so that the sample fits the driver; rows without id, grade or text are left
-    out. If all grades are alike, every text gets that grade.
+    and the ``most_words`` words that tell most get a weight, so that the model fits
+    the driver; rows without id, grade or text are left out. If all grades are alike, every text gets that grade.
     """
     sample = settled(grades.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int"))
                      .distinct().orderBy(F.xxhash64("doc_id"), "grade").limit(most_rows))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null")
-            .select("grade", "text").mapInArrow(_training_rows, "grade int, words array<bigint>").toArrow())
-    grade = rows["grade"].to_numpy()
-    if not len(grade) or grade.min() == grade.max():
-        level = int(grade[0]) if len(grade) else 0
-        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([20.0] * level or [-20.0]))
-
-    sets = rows["words"].combine_chunks()
+    rows = settled(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null")
+                   .select("grade", "text").mapInArrow(_training_rows, "grade int, words array<bigint>"))
+    low, top, clean, toxic = rows.agg(F.min("grade"), F.max("grade"), F.count_if(F.col("grade") <= 0),
+                                      F.count_if(F.col("grade") > 0)).first()
+    if low is None or low == top:
+        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([20.0] * (low or 0) or [-20.0]))
+
+    telling = _telling_words(rows, clean, toxic, most_words)
+    words = np.sort(np.array([r["word"] for r in telling], np.int64).view(np.uint64))
+    chosen = F.array(*(F.lit(int(w)) for w in words.view(np.int64))).cast("array<bigint>")
+    held = rows.select("grade", F.array_intersect("words", chosen).alias("words")).toArrow()
+    grade, sets = held["grade"].to_numpy(), held["words"].combine_chunks()
+    present = np.zeros((len(grade), len(words)), np.float32)
     owner = np.repeat(np.arange(len(grade)), sets.value_lengths().to_numpy())
-    words, place = np.unique(sets.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    toxic = grade > 0
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    held = np.array([np.bincount(place, side[owner], len(words)) for side in (~toxic, toxic)])
-    pooled = held.sum(0) / n.sum()
-    error = np.sqrt(pooled * (1 - pooled) * (1 / np.maximum(n, 1)).sum()) + 1e-9
-    useful = (np.abs(held[1] / max(n[1], 1) - held[0] / max(n[0], 1)) > _SIGNIFICANT * error) & (held.sum(0) >= 3)
+    present[owner, np.searchsorted(words, sets.flatten().to_numpy().view(np.uint64))] = 1
 
     # One row for each text and threshold: its words, then which threshold it is.
-    column = np.cumsum(useful) - 1
-    present = np.zeros((len(grade), useful.sum()))
-    kept = useful[place]
-    present[owner[kept], column[place[kept]]] = 1
-    top = int(grade.max())
-    x = np.concatenate([np.hstack([present, np.tile(np.eye(top)[k], (len(grade), 1))]) for k in range(top)])
+    x = np.concatenate([np.hstack([present, np.tile(np.eye(top, dtype=np.float32)[k], (len(grade), 1))]) for k in range(top)])
     y = np.concatenate([grade > k for k in range(top)])
     solution = np.zeros(x.shape[1])
     ridge = np.full(len(solution), _RIDGE)
     for _ in range(40):  # Newton's method; the ridge keeps it convex
         p = _logistic(x @ solution)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * solution)
+        step = np.linalg.solve((x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * solution)
         solution += step
         if np.abs(step).max() < 1e-6:
             break
     weights, offsets = solution[:-top], solution[-top:]
-    return SeverityModel(words[useful], weights, np.minimum.accumulate(offsets))
+    return SeverityModel(words, weights, np.minimum.accumulate(offsets))
 
 
 def graded(documents: DataFrame, model: SeverityModel) -> DataFrame:
