@@ -26,7 +26,7 @@ class PieceEncoder:
     ``keep`` bounds the pieces that are remembered; beyond it the table starts anew.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
@@ -46,7 +46,9 @@ class PieceEncoder:
         self.bounds = np.zeros(1, np.int64)
 
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids by the tokenizer itself, some at a time: its results take much more room than the ids."""
+        return [e.ids for at in range(0, len(texts), 5000)
+                for e in self.tokenizer.encode_batch_fast(texts[at:at + 5000], add_special_tokens=False)]
 
     def _places(self, pieces: pa.Array, known: dict[str, int], before: str) -> np.ndarray:
         """Where each piece stands in the table; new ones are encoded and added."""
