@@ -45,7 +45,7 @@ class Dimensions:
 
     ``join`` looks rows up in a projection of a dimension: broadcast when a
     row count has shown that dimension to be small (the count runs once per
-    dimension), else a shuffle join that salts heavy-hitter keys.
+    dimension), else a shuffle join.
     """
 
     date: DataFrame

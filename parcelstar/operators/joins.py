@@ -20,9 +20,9 @@ def max_broadcast_rows(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops past the limit)."""
+    """True when ``df`` has at most ``max_rows`` rows ."""
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -30,46 +30,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-HOT_KEY_ROWS_CONF = "parcelstar.skew.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-
-
-def hot_key_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_HOT_KEY_ROWS
-
-
 def lookup_join(left: DataFrame, right: DataFrame, on: str, how: str = "left",
                 broadcastable: bool | None = None) -> DataFrame:
     """Join ``left`` rows to their lookup rows in ``right`` on column ``on``.
 
     A ``right`` side proven small is broadcast, so ``left`` is not shuffled at
-    all. Otherwise heavy-hitter keys are salted: keys with more than
-    ``parcelstar.skew.hotKeyRows`` rows on the left (found with a partially
-    aggregated count) get ``ceil(rows / limit)`` salt buckets; their left rows
-    spread over the buckets by a hash of the row, and their right rows are
-    copied once per bucket. A key holding a third of all rows then splits
-    over many tasks instead of one. The hot-key table has at most
-    ``left rows / limit`` rows, which bounds its broadcast.
+    all. Otherwise it is one plain shuffle join, and adaptive execution splits
+    the partitions of heavy keys, NULL among them. ``left`` is read once.
     """
     if broadcastable is None:
         broadcastable = fits_broadcast(right)
-    if broadcastable:
-        return left.join(F.broadcast(right), on, how)
-    limit = hot_key_rows(left)
-    hot = (left.where(F.col(on).isNotNull()).groupBy(on).count()
-           .where(F.col("count") > limit)
-           .select(on, F.ceil(F.col("count") / F.lit(limit)).cast("int").alias("_buckets")))
-    salted_left = (
-        left.join(F.broadcast(hot), on, "left")
-        .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.col("_buckets"))))
-        .drop("_buckets")
-    )
-    salted_right = (
-        right.join(F.broadcast(hot), on, "left")
-        .withColumn("_salt", F.explode(F.sequence(
-            F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop("_buckets")
-    )
-    return salted_left.join(salted_right, [on, "_salt"], how).drop("_salt")
+    return left.join(F.broadcast(right) if broadcastable else right, on, how)

@@ -91,7 +91,7 @@ def _order_partials(leg_grain: str) -> dict[str, Column]:
 
 def _slice_measures() -> dict[str, Column]:
     late = F.col("_late")
-    orders = F.count(F.lit(1))
+    orders = nullif_zero(F.count(F.lit(1)))
     late_orders = nullif_zero(F.count_if(late))
     seller_caused = nullif_zero(F.count_if(late & F.col("_missed_any")))
     carrier_caused = nullif_zero(F.count_if(late & F.col("_met_any")))
@@ -141,35 +141,35 @@ def measures(star: DataFrame, names: Iterable[str] = ALL_MEASURES, by: Sequence[
     ``star`` needs ``order_nk``, ``price``, ``freight_value``, ``is_late``,
     ``missed_sla``, ``delay_days``, ``handoff_days``, ``transit_days``,
     ``review_score`` and ``seller_sk`` plus the ``by`` columns. ``where`` is a
-    plain row filter applied first. Slices without rows are absent.
+    plain row filter applied first. Slices without rows are absent; without ``by`` there
+    is always one row, of NULLs if nothing qualifies.
     """
     names = list(names)
     by = list(by)
     _check(names, by)
     rows = star if where is None else star.where(where)
-    grouped_by = by or ["_all"]
-    if not by:
-        rows = rows.withColumn("_all", F.lit(0))
-
-    per_order = rows.groupBy(*grouped_by, "order_nk").agg(
+    per_order = rows.groupBy(*by, "order_nk").agg(
         *[expr.alias(name) for name, expr in _order_partials(leg_grain).items()])
     slice_exprs = _slice_measures()
     scalar = [n for n in names if n != "sellers_missing_sla"]
     # The order count keeps one row per slice even when no other measure is asked for.
-    result = per_order.groupBy(*grouped_by).agg(
+    result = per_order.groupBy(*by).agg(
         slice_exprs["total_orders"].alias("_orders"),
         *[slice_exprs[n].alias(n) for n in scalar])
 
     if "sellers_missing_sla" in names:
         missing = (
             rows.where(F.col("missed_sla"))
-            .select(*grouped_by, "seller_sk").distinct()
-            .groupBy(*grouped_by).agg(F.count(F.lit(1)).cast("long").alias("sellers_missing_sla"))
+            .select(*by, "seller_sk").distinct()
+            .groupBy(*by).agg(nullif_zero(F.count(F.lit(1))).cast("long").alias("sellers_missing_sla"))
         )
-        cond = [result[c].eqNullSafe(missing[c]) for c in grouped_by]
-        result = result.join(missing, cond, "left").select(
-            *[result[c] for c in grouped_by], *[result[n] for n in scalar],
-            missing["sellers_missing_sla"])
+        if by:
+            cond = [result[c].eqNullSafe(missing[c]) for c in by]
+            joined = result.join(missing, cond, "left")
+        else:
+            joined = result.crossJoin(missing)  # one row each
+        result = joined.select(*[result[c] for c in by], *[result[n] for n in scalar],
+                               missing["sellers_missing_sla"])
     return result.select(*by, *names)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.operators import quality
-from parcelstar.operators.dimensions import category_label_counts
+from parcelstar.operators.dimensions import category_label_counts, dim_date
 from parcelstar.operators.fact import (
     delivered_items as _delivered_items,
     delivery_flags_and_legs as _flags_and_legs,
@@ -33,7 +33,7 @@ def _star(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name`` of this input's build and return what was written."""
-    path = join_path(wh.default_root(spark, raw_dir), "tables", name)
+    path = join_path(wh.default_root(spark, raw_dir), "tables", wh.new_run_id(), name)
     if name == "fact_order_item":
         write_fact_layout(df, path)
         return spark.read.parquet(path).drop("purchase_month").select(*df.columns)
@@ -46,7 +46,12 @@ def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> Dat
 def stage_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the nine raw tables with declared types; row count per table."""
     root = wh.default_root(spark, raw_dir)
-    return wh.stage_raw_tables(spark, raw_dir, join_path(root, "staging"))
+    return wh.stage_raw_tables(spark, raw_dir, join_path(root, "staging", wh.new_run_id()))
+
+
+def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the date dimension: one row per day of the calendar."""
+    return _written(spark, raw_dir, "dim_date", dim_date(spark))
 
 
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -81,9 +86,12 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = wh.warehouse_for(spark, raw_dir)
-    return quality.validation_report(w.fact_rows, w.dim_map(), w.tables.order_lines,
-                                     w.tables.order_headers)
+    """Validate a written run and return the report that is kept with it: the
+    newest published run, or a new one if nothing is published."""
+    root = wh.default_root(spark, raw_dir)
+    found = wh.published_warehouse(spark, root)
+    run_id = found[0] if found else wh.build_warehouse_run(spark, raw_dir, root)[0]
+    return spark.read.parquet(join_path(root, "runs", run_id, "_validation"))
 
 
 def publish_report_tables(spark: SparkSession, raw_dir: str) -> DataFrame:

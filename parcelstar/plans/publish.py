@@ -10,6 +10,7 @@ from parcelstar.plans.reports import DASHBOARD_REPORTS
 from parcelstar.plans.warehouse import (
     dimensions_of,
     materialize_star,
+    new_run_id,
     published_warehouse,
     run_tables,
 )
@@ -25,8 +26,8 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
     table bucketed by order, so every report reads the same warehouse
     version, the fact is joined to its dimensions once, and order-grain
     aggregations reuse the buckets. Category reports merge
-    near-duplicate labels before grouping. Reports are written to
-    ``root/reports/<name>``, replacing earlier ones.
+    near-duplicate labels before grouping. Reports are written to a new
+    folder inside the run, so earlier ones stay readable.
     """
     if run_id is None:
         found = published_warehouse(spark, root)
@@ -36,10 +37,11 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
     else:
         tables = run_tables(spark, root, run_id)
     star = materialize_star(spark, assemble_star(tables["fact_order_item"], dimensions_of(tables)),
-                            root, "report_star_" + run_id)
+                            root, "report_star_" + new_run_id())
+    folder = join_path(root, "runs", run_id, "_reports", new_run_id())
     written = {}
     for name, report in DASHBOARD_REPORTS.items():
-        path = join_path(root, "reports", name)
+        path = join_path(folder, name)
         write_table(report(star), path)
         written[name] = spark.read.parquet(path)
     return table_counts(written, list(DASHBOARD_REPORTS), label="report_name")

@@ -557,7 +557,7 @@ def late_rate_by_product_weight(star: DataFrame, dim_product: DataFrame,
     Weight is a product attribute, so an order with light and heavy items
     counts once in each of their bands. The product lookup broadcasts the
     product table only after a row count proves it small, else it is a
-    shuffle join with heavy-hitter products salted.
+    shuffle join.
     """
     products = dim_product.select(
         "product_sk", _band_start(F.col("weight_g"), edges).alias("weight_band_start_g"))

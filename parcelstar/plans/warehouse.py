@@ -38,7 +38,6 @@ from parcelstar.operators.dimensions import (
 )
 from parcelstar.operators.fact import (
     Dimensions,
-    assemble_star,
     build_star,
     fact_columns,
     order_delivery_summary,
@@ -173,6 +172,11 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str, staging_dir: str,
     return table_counts(read_written_staging(spark, staging_dir), RAW_TABLES)
 
 
+def new_run_id() -> str:
+    """A new folder name for what one call writes, so that calls never touch each other's files."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 def _write_all(targets: dict[str, DataFrame], writer=write_table) -> None:
     """Write independent tables as concurrent Spark jobs (small tables leave slots idle)."""
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -220,20 +224,19 @@ def build_warehouse_run(spark: SparkSession, raw_dir: str, root: str, fmt: str =
                         date_start: str = DATE_START, date_end: str = DATE_END
                         ) -> tuple[str, bool, DataFrame]:
     """``build_warehouse`` returning (run id, published, counts)."""
-    staging_dir = join_path(root, "staging")
+    run_id = new_run_id()
+    run_dir = join_path(root, "runs", run_id)
+    staging_dir = join_path(run_dir, "_staging")
     stage_raw_tables(spark, raw_dir, staging_dir, fmt)
     staging = read_written_staging(spark, staging_dir)
-
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    run_dir = join_path(root, "runs", run_id)
     wh = build_frames(spark, staging, date_start, date_end)
     tables = wh.table_map()
     fact = tables.pop("fact_order_item")
     _write_all({join_path(run_dir, name): df for name, df in tables.items()})
     write_fact_layout(fact, join_path(run_dir, "fact_order_item"))
     written = read_run(spark, run_dir)
-    summary_star = assemble_star(written["fact_order_item"], dimensions_of(written))
-    write_table(order_delivery_summary(summary_star), join_path(run_dir, "order_delivery_summary"))
+    # The summary needs the fact's own columns only.
+    write_table(order_delivery_summary(written["fact_order_item"]), join_path(run_dir, "order_delivery_summary"))
 
     report = validate_run(spark, run_dir, staging)
     write_table(report, join_path(run_dir, "_validation"))

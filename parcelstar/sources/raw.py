@@ -73,8 +73,9 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str, fmt: str = "par
         # Every CSV column is read as text and typed by name afterwards:
         # a schema handed to the CSV reader would bind by position.
         reader = spark.read.option("header", True).option("inferSchema", False)
+        reader = reader.option("escape", '"')
         if name in MULTILINE_CSV:
-            reader = reader.option("multiLine", True).option("escape", '"')
+            reader = reader.option("multiLine", True)
         df = reader.csv(path)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")

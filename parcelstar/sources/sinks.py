@@ -39,7 +39,9 @@ def write_fact_layout(fact: DataFrame, path: str) -> str:
         .repartitionByRange(*layout_keys, "order_nk")
         .sortWithinPartitions(*layout_keys)
     )
-    laid_out.write.mode("overwrite").partitionBy("purchase_month").parquet(path)
+    # Static: months that the new fact lacks must go too.
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("purchase_month").parquet(path))
     return path
 
 

@@ -1,22 +1,25 @@
-"""Keep the fact current by merging monthly increments instead of rebuilding.
-
-An increment is one calendar month: the orders purchased in it (with their
-lines) and the reviews created in it. Applying it recomputes the fact rows
-of every touched order (a new order, or an earlier order that got a review)
-from all input seen so far, and replaces those orders' rows in the fact.
-
-The fact table is partitioned by purchase day. Only the days holding touched
-orders are rewritten, with dynamic partition overwrite: the new content of a
-day is its existing rows minus the touched orders plus their rebuilt rows.
-That content is checkpointed before the overwrite, since a table cannot be
-overwritten while its own files are still being read. Each applied month is
-recorded in a commit log; a restart resumes after the last committed month,
-and applying a month again gives the same rows.
+"""Keep the fact current by merging what changed instead of rebuilding it.
+
+Every order has a fingerprint, a hash over its header, lines, reviews and
+customer row. A run compares the fingerprints of all orders with those kept by the run
+before: orders that are new, changed or gone are the touched ones, however late
+their rows arrived and whatever month they belong to. Their fact rows are
+rebuilt and replace the old ones.
+
+The fact table is partitioned by purchase day, and only days that hold touched
+orders, before or after the change, are rewritten. Their new content is
+checkpointed first, since a table cannot be overwritten while its own files are
+being read. The new fingerprints are committed last; a run that stopped
+before that is simply repeated by the next one, with the same result.
+
+Surrogate keys and dimension attributes are not stored: they belong to one build
+of the dimensions, so readers look them up by natural key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,88 +28,76 @@ from pyspark.sql import types as T
 from parcelstar.operators.fact import star_for_orders
 from parcelstar.plans.warehouse import Warehouse
 from parcelstar.session import ensure_checkpoint_dir, join_path
+from parcelstar.sources.raw import Tables
+from parcelstar.streaming.jobs import STREAMED_FACT_COLUMNS
 from parcelstar.streaming.sources import read_batches
 
 PARTITION = "purchase_day"
 COMMIT_SCHEMA = T.StructType([
-    T.StructField("month", T.IntegerType(), False),
+    T.StructField("fingerprints", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
 
-def _month(ts: F.Column) -> F.Column:
-    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+def order_fingerprints(tables: Tables) -> DataFrame:
+    """(order_id, fingerprint) over all rows that make an order's fact rows."""
+    def hashed(df: DataFrame, name: str) -> DataFrame:
+        return df.select("order_id", F.xxhash64(F.lit(name), *(F.col(f"`{c}`") for c in df.columns)).alias("hash"))
 
+    people = tables.order_headers.select("order_id", "customer_id").join(tables.shoppers, "customer_id")
+    rows = (hashed(tables.order_headers, "order").union(hashed(tables.order_lines, "line"))
+            .union(hashed(tables.order_reviews, "review")).union(hashed(people, "customer")))
+    return rows.groupBy("order_id").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias("fingerprint"))
 
-def increment_months(warehouse: Warehouse) -> list[int]:
-    """Months (yyyyMM) holding a purchase or a review creation, in time order.
 
-    The list is bounded by the calendar span of the data, not by its size.
-    """
-    t = warehouse.tables
-    months = (t.order_headers.select(_month(F.col("order_purchase_timestamp")).alias("m"))
-              .union(t.order_reviews.select(_month(F.col("review_creation_date")).alias("m")))
-              .where(F.col("m").isNotNull()).distinct())
-    return sorted(r["m"] for r in months.collect())
-
-
-def last_committed(spark: SparkSession, root: str) -> int | None:
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     commits = read_batches(spark, join_path(root, "_commits"))
-    if commits is None:
-        return None
-    row = commits.agg(F.max("month").alias("m")).collect()[0]
-    return row["m"]
+    newest = commits.orderBy(F.desc("committed_at")).first() if commits is not None else None
+    return spark.read.parquet(newest["fingerprints"]) if newest else None
 
 
-def _commit(spark: SparkSession, root: str, month: int) -> None:
+def _commit(spark: SparkSession, root: str, fingerprints: str) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(month, now)], COMMIT_SCHEMA).coalesce(1).write.mode("append") \
+    spark.createDataFrame([(fingerprints, now)], COMMIT_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(join_path(root, "_commits"))
 
 
-def apply_increment(spark: SparkSession, warehouse: Warehouse, fact_dir: str, month: int) -> None:
-    """Merge month ``month`` into the fact at ``fact_dir``."""
+def _replace_orders(spark: SparkSession, warehouse: Warehouse, fact_dir: str, touched: DataFrame) -> None:
+    """Rebuild the fact rows of ``touched`` orders (order_id) and put them in place of the old ones."""
     t = warehouse.tables
-    purchase_month = _month(F.col("order_purchase_timestamp"))
-    review_month = _month(F.col("review_creation_date"))
-    orders_seen = t.order_headers.where(purchase_month <= month)
-    reviews_seen = t.order_reviews.where(review_month <= month)
-    touched = (
-        t.order_headers.where(purchase_month == month).select("order_id")
-        .union(t.order_reviews.where(review_month == month).select("order_id"))
-        .distinct()
-        .join(orders_seen.select("order_id"), "order_id", "left_semi")
-    )
-    rebuilt = star_for_orders(orders_seen.join(touched, "order_id", "left_semi"), t.order_lines,
-                              reviews_seen, t.shoppers, warehouse.dims)
-    rebuilt = rebuilt.withColumn(PARTITION, F.date_format("purchase_ts", "yyyyMMdd").cast("int"))
-    days = orders_seen.join(touched, "order_id", "left_semi").select(
-        F.date_format("order_purchase_timestamp", "yyyyMMdd").cast("int").alias(PARTITION)
-    ).distinct()
-
+    star = star_for_orders(t.order_headers.join(touched, "order_id", "left_semi"), t.order_lines,
+                           t.order_reviews, t.shoppers, warehouse.dims)
+    rebuilt = (star.select(*STREAMED_FACT_COLUMNS, "customer_nk", "seller_nk", "purchase_ts")
+               .withColumn(PARTITION, F.coalesce(F.date_format("purchase_ts", "yyyyMMdd").cast("int"), F.lit(0))))
+    ensure_checkpoint_dir(spark)
+    rebuilt = rebuilt.checkpoint(eager=True)
     existing = read_batches(spark, fact_dir)
+    content = rebuilt
     if existing is not None:
-        kept = (existing.join(days, PARTITION, "left_semi")
-                .join(touched.withColumnRenamed("order_id", "order_nk"), "order_nk", "left_anti"))
-        content = kept.unionByName(rebuilt.select(*existing.columns))
-    else:
-        content = rebuilt
-    ensure_checkpoint_dir(spark)
-    content = content.checkpoint(eager=True)
+        names = touched.withColumnRenamed("order_id", "order_nk")
+        days = rebuilt.select(PARTITION).union(existing.join(names, "order_nk", "left_semi").select(PARTITION)).distinct()
+        kept = existing.join(days, PARTITION, "left_semi").join(names, "order_nk", "left_anti").where("order_nk is not null")
+        content = kept.unionByName(rebuilt.select(*existing.columns)).checkpoint(eager=True)
+        # A day whose last order is gone gets one row without an order: a day without rows would keep its old ones.
+        emptied = days.join(content.select(PARTITION), PARTITION, "left_anti")
+        content = content.unionByName(emptied, allowMissingColumns=True)
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(fact_dir))
 
 
-def monthly_upsert(spark: SparkSession, warehouse: Warehouse, root: str) -> DataFrame:
-    """Apply every month not yet committed under ``root``; return the resulting fact."""
+def upsert(spark: SparkSession, warehouse: Warehouse, root: str) -> DataFrame:
+    """Bring the fact under ``root`` up to date with the warehouse's input; return it."""
     fact_dir = join_path(root, "fact")
-    done = last_committed(spark, root)
-    for month in increment_months(warehouse):
-        if done is not None and month <= done:
-            continue
-        apply_increment(spark, warehouse, fact_dir, month)
-        _commit(spark, root, month)
+    path = join_path(root, "fingerprints", uuid.uuid4().hex)
+    order_fingerprints(warehouse.tables).write.parquet(path)
+    current, seen = spark.read.parquet(path), _committed(spark, root)
+    touched = current.select("order_id")
+    if seen is not None:
+        before = seen.withColumnRenamed("fingerprint", "before")
+        touched = (current.join(before, "order_id", "full")
+                   .where(~F.col("fingerprint").eqNullSafe(F.col("before"))).select("order_id"))
+    if not touched.isEmpty():
+        _replace_orders(spark, warehouse, fact_dir, touched)
+    _commit(spark, root, path)
     result = read_batches(spark, fact_dir)
-    if result is None:
-        return warehouse.star.limit(0)
-    return result
+    return warehouse.star.limit(0) if result is None else result.where("order_nk is not null")

@@ -267,6 +267,6 @@ def stream_seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from parcelstar.streaming.incremental import monthly_upsert
+    from parcelstar.streaming.incremental import upsert
     root = join_path(dataset_root(spark, raw_dir), "incremental_fact")
-    return monthly_upsert(spark, warehouse_for(spark, raw_dir), root).select(*STREAMED_FACT_COLUMNS)
+    return upsert(spark, warehouse_for(spark, raw_dir), root).select(*STREAMED_FACT_COLUMNS)

@@ -1,6 +1,6 @@
 """Streaming reads of raw tables and idempotent per-batch sinks.
 
-A raw table arrives as files named ``<table>*.parquet`` in a folder; the
+A raw table arrives as files or folders named ``<table>*.parquet``; the
 stream reads them in arrival order with the declared staging schema, so a
 new file never changes the types. Micro-batch results are written into a
 ``_batch=<id>`` partition of their table with dynamic partition overwrite:
@@ -23,12 +23,11 @@ BATCH_COLUMN = "_batch"
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files ``<folder>/<table>*.parquet`` with the table's declared schema."""
-    reader = (spark.readStream.schema(STAGING_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream ``<folder>/<table>*.parquet``, files or folders of part files, with the declared schema."""
+    reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:

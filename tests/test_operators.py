@@ -132,7 +132,7 @@ def test_declared_types_survive_staging(spark, small_dir):
     assert lines.schema["shipping_limit_date"].dataType == T.TimestampNTZType()
 
 
-def test_salted_lookups_give_the_same_fact(spark):
+def test_shuffled_lookups_give_the_same_fact_without_rereading_it(spark):
     from parcelstar.plans.warehouse import build_frames
     from parcelstar.plans.warehouse_sql import FACT_WITHOUT_KEY_SQL
     from parcelstar.sources.raw import read_staging
@@ -140,33 +140,41 @@ def test_salted_lookups_give_the_same_fact(spark):
     from tests.conftest import data_dir, duck_over
 
     raw_dir = data_dir("sf0.01")
-    # No dimension may be broadcast, and any key above 20 rows counts as hot,
-    # so the seller holding a tenth of all lines is split over many buckets.
-    spark.conf.set("parcelstar.broadcast.maxRows", "0")
-    spark.conf.set("parcelstar.skew.hotKeyRows", "20")
+    spark.conf.set("parcelstar.broadcast.maxRows", "0")  # no dimension may be broadcast
     try:
         w = build_frames(spark, read_staging(spark, raw_dir))
         assert_same_rows(w.fact_rows, duck_over(raw_dir), FACT_WITHOUT_KEY_SQL)
+        plan = w.star._jdf.queryExecution().optimizedPlan().toString()
+        scans = [line for line in plan.splitlines() if "Relation [" in line]
+        # Spark may read a table once more to make a runtime filter.
+        assert sum("shipping_limit_date#" in line for line in scans) <= 2
+        assert sum("order_purchase_timestamp#" in line for line in scans) <= 2
     finally:
         spark.conf.unset("parcelstar.broadcast.maxRows")
-        spark.conf.unset("parcelstar.skew.hotKeyRows")
 
 
-def test_lookup_join_splits_a_hot_key(spark):
-    from parcelstar.operators.joins import lookup_join
+def test_rewritten_fact_loses_months_that_the_new_one_lacks(spark, scratch):
+    from parcelstar.sources.sinks import write_fact_layout
 
-    left = spark.range(0, 1000).select(
-        F.when(F.col("id") < 600, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
-        F.col("id"))
-    right = spark.createDataFrame([("hot", 1), ("650", 2), ("700", 3)], "k string, v int")
-    spark.conf.set("parcelstar.skew.hotKeyRows", "100")
-    try:
-        joined = lookup_join(left, right, "k", "left", broadcastable=False)
-        assert joined.count() == 1000
-        assert joined.where(F.col("v") == 1).count() == 600
-        assert joined.where(F.col("v").isNull()).count() == 398
-    finally:
-        spark.conf.unset("parcelstar.skew.hotKeyRows")
+    fact = spark.createDataFrame(
+        [(20170105, True, 1, "a"), (20170203, False, 2, "b")],
+        "purchase_date_sk int, is_late boolean, seller_sk long, order_nk string")
+    path = os.path.join(scratch, "rewritten_fact")
+    write_fact_layout(fact, path)
+    write_fact_layout(fact.where("order_nk = 'b'"), path)
+    assert [r["order_nk"] for r in spark.read.parquet(path).collect()] == ["b"]
+
+
+def test_overall_measures_of_nothing_are_one_row_of_nulls(spark, small_dir):
+    from parcelstar.operators.measures import ALL_MEASURES, measures
+    from parcelstar.plans import reports
+    from parcelstar.plans.warehouse import warehouse_for
+
+    nothing = warehouse_for(spark, small_dir).star.limit(0)
+    assert [tuple(r) for r in measures(nothing).collect()] == [(None,) * len(ALL_MEASURES)]
+    for report in (reports.kpi_overview, reports.review_impact, reports.fault_split, reports.scorecard_total):
+        rows = report(nothing).collect()
+        assert len(rows) == 1 and set(rows[0]) == {None}, report.__name__
 
 
 def test_orphan_counts_agree_with_and_without_broadcast(spark):

@@ -26,7 +26,7 @@ def test_clean_run_is_published_and_a_failing_run_is_not(spark, scratch):
     reports = {r.report_name: r.row_count for r in publish_report_tables(spark, root).collect()}
     assert len(reports) == 13
     assert reports["kpi_overview"] == 1 and reports["delivery_outcomes"] == 2
-    overview = spark.read.parquet(os.path.join(root, "reports", "kpi_overview")).collect()[0]
+    overview = spark.read.parquet(os.path.join(root, "runs", first, "_reports", "*", "kpi_overview")).collect()[0]
     assert overview.total_orders == 3
 
     faulty = write_raw(spark, os.path.join(scratch, "publishing", "faulty"), clean=True,

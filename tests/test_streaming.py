@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelstar.plans import report_sql as r
-from parcelstar.plans.warehouse import warehouse_for
+from parcelstar.plans.warehouse import Warehouse, warehouse_for
+from parcelstar.sources.raw import Tables
 from parcelstar.streaming import incremental
 from parcelstar.streaming import jobs as sj
 from parcelstar.streaming.sources import write_batch
@@ -120,17 +121,27 @@ def test_seller_scorecard_stream_equals_batch(spark, small_dir, stream_root):
     assert_same_rows(result, duck_over(small_dir), expected)
 
 
-def test_monthly_upsert_equals_batch_and_resumes(spark, small_dir, stream_root):
-    wh = warehouse_for(spark, small_dir)
-    months = incremental.increment_months(wh)
-    fact_dir = os.path.join(stream_root, "fact")
-    # A first run stopped after half the months, recorded in the commit log.
-    for month in months[: len(months) // 2]:
-        incremental.apply_increment(spark, wh, fact_dir, month)
-        incremental._commit(spark, stream_root, month)
-    result = incremental.monthly_upsert(spark, wh, stream_root).select(*sj.STREAMED_FACT_COLUMNS)
-    assert_same_rows(result, duck_over(small_dir), r.STREAMED_FACT_SQL)
-    # Applying an increment again changes nothing.
-    incremental.apply_increment(spark, wh, fact_dir, months[-1])
-    again = spark.read.parquet(fact_dir).select(*sj.STREAMED_FACT_COLUMNS)
-    assert_same_rows(again, duck_over(small_dir), r.STREAMED_FACT_SQL)
+def test_upsert_merges_late_orders_and_reviews(spark, small_dir, stream_root):
+    whole = warehouse_for(spark, small_dir)
+    t = whole.tables
+
+    def arrived(share: int) -> Warehouse:
+        """Some orders of every month, with the reviews that are there by then."""
+        orders = t.order_headers.where(F.abs(F.xxhash64("order_id")) % 10 < share)
+        reviews = t.order_reviews.where(F.abs(F.xxhash64("review_id")) % 10 < share)
+        return Warehouse(Tables({**t, "order_headers": orders, "order_reviews": reviews}), whole.dims, whole.star)
+
+    first = incremental.upsert(spark, arrived(6), stream_root).select("order_nk").distinct().count()
+    for _ in range(2):  # the second time nothing has changed
+        result = incremental.upsert(spark, whole, stream_root).select(*sj.STREAMED_FACT_COLUMNS)
+        assert_same_rows(result, duck_over(small_dir), r.STREAMED_FACT_SQL)
+    assert 0 < first < result.select("order_nk").distinct().count()
+    # Orders that are withdrawn go.
+    assert incremental.upsert(spark, arrived(6), stream_root).select("order_nk").distinct().count() == first
+
+
+def test_streams_read_tables_that_are_folders(spark, small_dir, stream_root):
+    source = os.path.join(stream_root, "source")
+    spark.read.parquet(f"{small_dir}/order_headers.parquet").repartition(3).write.parquet(f"{source}/order_headers.parquet")
+    result = sj.daily_late_rate(spark, source, os.path.join(stream_root, "daily"), os.path.join(stream_root, "ck"))
+    assert_same_rows(result, duck_over(small_dir), r.DAILY_LATE_RATE_SQL)
