@@ -26,7 +26,7 @@ class PieceEncoder:
     ``keep`` bounds the pieces that are remembered; beyond it the table starts anew.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 

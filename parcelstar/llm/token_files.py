@@ -29,7 +29,7 @@ from parcelstar.llm.pieces import encoder
 _BITS = 20  # frequencies of a segment sum to 2 ** _BITS
 _LOW = np.uint64(1 << 31)  # a coder's state stays at or above this
 _BLOCK = 1 << 19  # tokens in a block
-_DOCUMENTS = 4000  # documents in a segment, at most
+_DOCUMENTS = 6000  # documents in a segment, at most
 _WORD = np.uint64(32)
 
 SEGMENT = ("part int, segment int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, frequencies binary, "
