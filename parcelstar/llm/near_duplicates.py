@@ -174,8 +174,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
              .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
     may_link = settled(nodes.join(alone, "set_id", "left")
                        .where(F.coalesce("alone", F.lit(0)) < _prefix(F.col("n"), percent))
-                       .select(F.col("first_doc").alias("doc_id")))
-    sets = settled(texts.join(sized(may_link), "doc_id")
+                       .select(F.col("first_doc").alias("wanted")).distinct())
+    sets = settled(texts.join(sized(may_link), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
                    .mapInArrow(_sets(width), "set_id long, n long, shingles array<long>")
                    .where("n > 0").dropDuplicates(["set_id"]))
 

@@ -59,6 +59,12 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
     plain, links, article, at = 0, 0, 0, 0
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
     lowered = html.lower()
+    ends: dict[str, int] = {}  # by element, the next end tag found so far; -1 if there is none
+
+    def is_closed(tag: str) -> bool:
+        if 0 <= ends.get(tag, 0) < at:
+            ends[tag] = lowered.find(f"</{tag}", at)
+        return ends[tag] >= 0
 
     def close_block() -> None:
         nonlocal plain
@@ -98,7 +104,7 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
         if tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
         elif not closing and tag not in _VOID and _is_other(tag, m["attributes"], article > 0):
-            if f"</{tag}" in lowered[at:]:  # an element that nothing closes hides nothing
+            if is_closed(tag):  # an element that nothing closes hides nothing
                 skipped, depth = tag, 1
     take(len(html))
     close_block()

@@ -204,3 +204,13 @@ def test_personal_data_and_telling_words(spark):
     assert (found[4]["n_card"], found[4]["n_phone"]) == (1, 1)
     clean = spark.createDataFrame([(rows[0][1], found[1]["spans"]), (None, "")], "text string, spans string")
     assert [r[0] for r in clean.select(redacted("text", "spans")).collect()] == ["write to <email> <term> today", None]
+
+
+def test_a_row_without_id_connects_its_neighbours(spark):
+    base = [f"w{i}" for i in range(40)]
+    end = base[:-3] + ["x1", "x2", "x3"]  # links with the text above and that below, which don't link
+    both = ["y1", "y2", "y3"] + end[3:]
+    rows = [(4, " ".join(base)), (None, " ".join(end)), (9, " ".join(both)), (9, None)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.where("doc_id is not null").collect())) == [(4, 36, 4), (9, 0, 9), (9, 36, 4)]
+    assert [r.component_id for r in found.where("doc_id is null").collect()] == [4]
