@@ -145,6 +145,7 @@ def _encode(tokenizer_path: str, end_id: int):
                     "lengths": pa.array([lengths], pa.list_(pa.int64())), "n_tokens": pa.array([len(ids)], pa.int64()),
                     "frequencies": pa.array([table], pa.binary()), "blocks": pa.array([blocks], _BLOCKS)})
                 segment += 1
+        pa.default_memory_pool().release_unused()  # this process lives on, beside other stages
     return run
 
 

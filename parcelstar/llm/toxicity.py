@@ -27,11 +27,15 @@ from parcelstar.llm.words import distinct, word_hashes
 
 _SIGNIFICANT = 4.5  # standard errors between a word's shares in clean and in toxic texts
 _RIDGE = 0.1
+_ROWS = 1000  # texts hashed at once
 
 
 def _word_sets(texts: pa.Array) -> list[np.ndarray]:
-    hashes, first = word_hashes(texts, letters=True)
-    return [distinct(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    sets = []
+    for at in range(0, len(texts), _ROWS):
+        hashes, first = word_hashes(texts.slice(at, _ROWS), letters=True)
+        sets += [distinct(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    return sets
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +131,8 @@ def graded(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = model.above(batch.column("text"))
+            texts = batch.column("text")
+            above = np.concatenate([model.above(texts.slice(at, _ROWS)) for at in range(0, max(1, len(texts)), _ROWS)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(above.sum(1)), pa.array(above[:, 0] >= 0.5)],
                 names=[*batch.schema.names, "severity", "toxic"])
