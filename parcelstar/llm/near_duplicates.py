@@ -46,12 +46,14 @@ def _set_id(shingles: np.ndarray) -> int:
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text"), width)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_id": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
-            })
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                sets = shingle_sets(part.column("text"), width)
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"),
+                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                    "set_id": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
+                })
     return run
 
 
