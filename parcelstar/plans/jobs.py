@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.operators import quality
-from parcelstar.operators.dimensions import category_label_counts, dim_date
+from parcelstar.operators.dimensions import (
+    category_label_counts,
+    dim_customer,
+    dim_date,
+    dim_geography,
+    dim_product,
+    dim_seller,
+)
 from parcelstar.operators.fact import (
     delivered_items as _delivered_items,
     delivery_flags_and_legs as _flags_and_legs,
@@ -31,6 +38,15 @@ def _star(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.warehouse_for(spark, raw_dir).star
 
 
+def _geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dim_geography(read_staging(spark, raw_dir, names=("zip_locations",)).zip_locations)
+
+
+def _products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = read_staging(spark, raw_dir, names=("catalog_products", "category_names"))
+    return dim_product(t.catalog_products, t.category_names)
+
+
 def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name`` of this input's build and return what was written."""
     path = join_path(wh.default_root(spark, raw_dir), "tables", wh.new_run_id(), name)
@@ -56,7 +72,7 @@ def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the geography dimension, after checking that no zip repeats."""
-    geography = wh.warehouse_for(spark, raw_dir).dims.geography
+    geography = _geography(spark, raw_dir)
     repeated = quality.duplicate_keys(geography, "zip_code", "dim_geography").limit(1).count()
     if repeated:
         raise ValueError("the geography dimension repeats a zip prefix")
@@ -64,15 +80,17 @@ def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_customer", wh.warehouse_for(spark, raw_dir).dims.customer)
+    t = read_staging(spark, raw_dir, names=("shoppers",))
+    return _written(spark, raw_dir, "dim_customer", dim_customer(t.shoppers))
 
 
 def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_product", wh.warehouse_for(spark, raw_dir).dims.product)
+    return _written(spark, raw_dir, "dim_product", _products(spark, raw_dir))
 
 
 def build_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_seller", wh.warehouse_for(spark, raw_dir).dims.seller)
+    t = read_staging(spark, raw_dir, names=("merchants",))
+    return _written(spark, raw_dir, "dim_seller", dim_seller(t.merchants, _geography(spark, raw_dir)))
 
 
 def build_fact_order_item(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -129,7 +147,7 @@ def star_view(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def merge_category_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return category_label_counts(wh.warehouse_for(spark, raw_dir).dims.product)
+    return category_label_counts(_products(spark, raw_dir))
 
 
 def order_delivery_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -307,8 +325,7 @@ def late_rate_by_package_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------- quality
 
 def duplicate_natural_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = wh.warehouse_for(spark, raw_dir)
-    return quality.duplicate_natural_keys(w.tables, w.dims.geography)
+    return quality.duplicate_natural_keys(read_staging(spark, raw_dir), _geography(spark, raw_dir))
 
 
 def reconcile_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -343,7 +360,7 @@ def missing_coordinates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def untranslated_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.untranslated_products(wh.warehouse_for(spark, raw_dir).dims.product)
+    return quality.untranslated_products(_products(spark, raw_dir))
 
 
 def unmatched_zips(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -373,5 +390,5 @@ def delivered_order_population(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Calendar span against purchase dates, with orders that fall outside it."""
-    w = wh.warehouse_for(spark, raw_dir)
-    return quality.calendar_coverage(w.tables.order_headers, w.dims.date)
+    t = read_staging(spark, raw_dir, names=("order_headers",))
+    return quality.calendar_coverage(t.order_headers, dim_date(spark))

@@ -10,8 +10,7 @@ restart neither loses nor repeats rows. ``availableNow`` processes what is
 there and stops, so the same code serves a scheduled catch-up or, with a
 processing-time trigger, a continuous job.
 
-Stateful aggregations keep one state row per key (arrival day, order,
-seller-week); the state store spills to disk, and the RocksDB provider is
+Stateful aggregations keep one state row per key (arrival day, seller-week); the state store spills to disk, and the RocksDB provider is
 the setting for large key counts.
 """
 
@@ -26,6 +25,7 @@ from parcelstar.operators.fact import star_for_orders
 from parcelstar.plans import reports
 from parcelstar.plans.warehouse import Warehouse, warehouse_for
 from parcelstar.session import dataset_root, join_path
+from parcelstar.sources.raw import read_staging
 from parcelstar.streaming.sources import (
     BATCH_COLUMN,
     latest_by_key,
@@ -102,17 +102,22 @@ def daily_late_rate(spark: SparkSession, source_dir: str, sink_dir: str, checkpo
 
 def review_sums_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame | None:
-    """Per-order sum and count of review scores, kept current as reviews arrive."""
+    """Per-order sum and count of review scores, kept current as reviews arrive.
+
+    Each batch writes the sums of its own reviews, which add up over batches,
+    so the stream keeps no state however many orders there are.
+    """
     reviews = table_stream(spark, source_dir, "order_reviews", max_files_per_trigger)
-    sums = reviews.groupBy("order_id").agg(F.sum("review_score").alias("score_sum"),
-                                           F.count("review_score").alias("score_count"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink_dir, batch_id)
+        write_batch(batch.groupBy("order_id").agg(F.sum("review_score").alias("score_sum"),
+                                                  F.count("review_score").alias("score_count")),
+                    sink_dir, batch_id)
 
-    run_available(sums.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir)
+    run_available(reviews.writeStream.foreachBatch(process), checkpoint_dir)
     written = read_batches(spark, sink_dir)
-    return None if written is None else latest_by_key(written, ["order_id"])
+    return None if written is None else written.groupBy("order_id").agg(
+        F.sum("score_sum").alias("score_sum"), F.sum("score_count").alias("score_count"))
 
 
 def streamed_review_impact(spark: SparkSession, source_dir: str, warehouse: Warehouse,
@@ -257,7 +262,7 @@ def stream_review_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_weekly_sla_misses_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, raw_dir, "weekly_sla_misses")
-    orders = warehouse_for(spark, raw_dir).tables.order_headers
+    orders = read_staging(spark, raw_dir, names=("order_headers",)).order_headers
     return weekly_sla_misses_by_seller(spark, raw_dir, orders, sink, checkpoint)
 
 
