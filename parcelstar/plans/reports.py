@@ -18,6 +18,7 @@ from parcelstar.functions.delivery import day_count
 from parcelstar.functions.geo import haversine_km
 from parcelstar.operators.dimensions import merge_category_column
 from parcelstar.operators.joins import broadcast_if_small, lookup_join
+from parcelstar.operators.keys import with_surrogate_key
 from parcelstar.operators.measures import ALL_MEASURES, measures
 from parcelstar.session import ensure_checkpoint_dir
 
@@ -412,27 +413,30 @@ QUADRANTS = {
 }
 
 
-def priority_cutoffs(star: DataFrame, min_orders: int = 1, accuracy: int = 100_000,
+def lower_median(df: DataFrame, column: str) -> object:
+    """The lower middle value of ``column`` (NULLs left out), exact at any size: the
+    values are sorted and numbered across tasks, and only the middle one is fetched."""
+    ranked = with_surrogate_key(df.where(F.col(column).isNotNull()).select(column), "place", [column])
+    middle = ranked.where(F.col("place") == (ranked.count() + 1) // 2).first()
+    return None if middle is None else middle[column]
+
+
+def priority_cutoffs(star: DataFrame, min_orders: int = 1,
                      sellers: DataFrame | None = None) -> tuple[object, float | None]:
     """(median seller revenue, overall late rate) that split the seller scatter.
 
-    The median is the lower middle value of the sellers' revenues, from
-    ``percentile_approx``: its summary is bounded by ``accuracy`` and merges
-    partially before the shuffle, and it is exact while there are fewer
-    sellers than ``accuracy`` (beyond that its rank error is at most
-    sellers / accuracy). The late rate is late orders over all orders of
-    items with a seller. Both are one row, so collecting them is bounded.
+    The median is the lower middle value of the sellers' revenues. The late
+    rate is late orders over all orders of items with a seller. Both are one row, so collecting them is bounded.
     ``sellers`` is the seller scatter when the caller already has it.
     """
     if sellers is None:
         sellers = seller_scatter(star, min_orders)
-    revenue = sellers.agg(F.percentile_approx("total_revenue", 0.5, accuracy)).first()[0]
+    revenue = lower_median(sellers, "total_revenue")
     overall = measures(_sellers_only(star), ["late_rate"]).first()
     return revenue, None if overall is None else overall[0]
 
 
-def seller_priority_quadrant(star: DataFrame, min_orders: int = 1,
-                             accuracy: int = 100_000) -> DataFrame:
+def seller_priority_quadrant(star: DataFrame, min_orders: int = 1) -> DataFrame:
     """Sellers of the revenue against late-rate scatter placed in four quadrants.
 
     A seller has high revenue at or above the median seller revenue and is
@@ -445,7 +449,7 @@ def seller_priority_quadrant(star: DataFrame, min_orders: int = 1,
     """
     ensure_checkpoint_dir(star.sparkSession)
     scatter = seller_scatter(star, min_orders).checkpoint(eager=True)
-    revenue_cut, late_cut = priority_cutoffs(star, min_orders, accuracy, sellers=scatter)
+    revenue_cut, late_cut = priority_cutoffs(star, min_orders, sellers=scatter)
     high_revenue = F.coalesce(F.col("total_revenue") >= F.lit(revenue_cut), F.lit(False))
     often_late = F.coalesce(F.coalesce(F.col("late_rate"), F.lit(0.0)) > F.lit(late_cut),
                             F.lit(False))
