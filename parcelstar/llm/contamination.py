@@ -10,7 +10,8 @@ lift any item over the threshold, so only the others are looked up; a block is
 scored only where its largest impacts would reach the threshold. What is left is
 scored in full and then verified: enough of the item's three-word runs must
 stand in the passage, for its question and for its
-answer, the last sentence, alike.
+answer, the last sentence, alike. Words are compared without punctuation, since
+other text may be glued to either end of a copied item.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from parcelstar.llm.words import chains, distinct, word_hashes
 _K1, _B = 1.2, 0.75
 _BLOCK = 16  # items in a block
 _RUN = 3  # words in a run for verifying
+_LEAST = 4  # runs by which a question or an answer is judged; shorter ones take in some of the other
 _SHARD = 20_000  # items in an index; more items make several
 
 
@@ -53,13 +55,14 @@ class ItemIndex:
     parts: list[tuple[np.ndarray, np.ndarray]] = field(init=False)
 
     def __post_init__(self):
-        words, first = word_hashes(pa.array(self.texts, pa.string()))
+        words, first = word_hashes(pa.array(self.texts, pa.string()), plain=True)
         lengths = np.diff(first)
-        answers = np.diff(word_hashes(pa.array(map(_answer, self.texts), pa.string()))[1])
+        answers = np.diff(word_hashes(pa.array(map(_answer, self.texts), pa.string()), plain=True)[1])
         self.widths = np.minimum(_RUN, lengths)
         # Runs that begin in the question, and runs that end in the answer.
         runs = [_runs(words[a:b], w) for a, b, w in zip(first[:-1], first[1:], self.widths)]
-        self.parts = [(r[:n - a] if a < n else r, r[max(0, len(r) - a):]) for r, n, a in zip(runs, lengths, answers)]
+        self.parts = [(r[:max(n - a, _LEAST)] if a < n else r, r[max(0, len(r) - max(a, _LEAST)):])
+                      for r, n, a in zip(runs, lengths, answers)]
         self.longest = int(lengths.max())
         item = np.repeat(np.arange(len(self.texts)), lengths)
         self.words, place = np.unique(words, return_inverse=True)
@@ -98,7 +101,7 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of all passages that hold an item;
         the best passage counts."""
-        hashes, first = word_hashes(texts)
+        hashes, first = word_hashes(texts, plain=True)
         if not len(hashes):
             return []
         near = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
@@ -146,7 +149,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.5, o
     item's score against itself), ``question_overlap`` and ``answer_overlap``.
 
     ``documents`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other
-    columns are ignored. Null texts and those without words match nothing. Repeated documents
+    columns are ignored. Null texts and those without words, punctuation alone too, match nothing. Repeated documents
     and items each get their rows. Items are indexed some thousands at a time, and each index is
     held against all documents, so any number of items will do.
     """

@@ -45,6 +45,26 @@ def mix(h: np.ndarray) -> np.ndarray:
 _LETTER = np.where(np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)]), _BYTE, np.uint64(0))
 
 
+#: As ``_BYTE``, but ASCII punctuation divides words too.
+_PLAIN = np.where(np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]), _BYTE, np.uint64(0))
+
+
+def _without_marks(data: np.ndarray) -> np.ndarray:
+    """A copy of UTF-8 bytes in which punctuation beyond ASCII is blank: U+0080-00BF,
+    U+2000-207F, U+3000-303F and the full-width marks."""
+    data = data.copy()
+    for lead, low, high in ((0xC2, 0x80, 0xBF), (0xE2, 0x80, 0x81), (0xE3, 0x80, 0x80)):
+        at = np.flatnonzero(data == lead)
+        at = at[(data[at + 1] >= low) & (data[at + 1] <= high)]
+        for step in range(2 if lead == 0xC2 else 3):
+            data[at + step] = 0x20
+    at = np.flatnonzero(data == 0xEF)
+    at = at[data[at + 1] == 0xBC]
+    at = at[(data[at + 2] < 0x90) | (data[at + 2] > 0x99) & (data[at + 2] < 0xA1)]
+    data[at] = data[at + 1] = data[at + 2] = 0x20
+    return data
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text begins (one more at the end)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -54,12 +74,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, letters: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word
     (one more at the end). Null counts as an empty text. With ``letters``, digits
-    and ASCII punctuation divide words too."""
-    values = _LETTER if letters else _BYTE
+    and ASCII punctuation divide words too; with ``plain``, all punctuation does."""
+    values = _LETTER if letters else _PLAIN if plain else _BYTE
     data, offsets = text_bytes(texts)
+    if plain:
+        data = _without_marks(data)
     inside = (values != 0)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

@@ -175,6 +175,16 @@ def test_leaks_are_found_and_clean_documents_kept(spark, documents, texts):
     assert find_leaks(rows, table.limit(0)).count() == 0
 
 
+def test_leaks_with_a_short_answer_and_glued_marks_are_found(spark):
+    rng = random.Random(12)
+    questions = [" ".join(words(rng, 20)) for _ in range(3)]
+    table = spark.createDataFrame([(k, q + "? Der.") for k, q in enumerate(questions)] + [(7, "?!")], "item_id long, text string")
+    around = [" ".join(words(rng, 40)) for _ in range(2)]
+    copies = [questions[0] + "? Der.###", "\u201c" + questions[1] + "? Der.\u201d\u2026", questions[2][:40]]  # made-up junk around them
+    rows = spark.createDataFrame([(k, f"{around[0]} {c} {around[1]} ?!") for k, c in enumerate(copies)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(rows, table).collect()) == [(0, 0), (1, 1)]
+
+
 def test_severity_is_learned_and_ordered(spark, documents):
     rng = random.Random(4)
     bad = ["nitwit", "blockhead", "dimwit"]  # made-up training texts
