@@ -1,8 +1,8 @@
 """The main text of web pages, by the distribution of text over their blocks.
 
 Markup is stripped first. What it names as something else than the article
-(menus, footers, sidebars, adverts, forms, comments, ...) goes with it. The
-rest is a list of blocks, the lines of the page. For each line the lengths of
+(menus, footers, sidebars, adverts, forms, comments, ...) goes with it, unless
+the article itself stands in there. The rest is a list of blocks, the lines of the page. For each line the lengths of
 the next few are summed, link texts not counted. The main text starts where
 this sum surges from nothing and ends where it dives for good; every
 block between those points is kept, short ones too.
@@ -11,6 +11,7 @@ block between those points is kept, short ones too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 _WINDOW = 3  # blocks in a sum
 _SURGE = 25  # characters that a window holds where the text begins, unless the page names its article
+_FAIR = 0.25  # share of a page's text from which its only articles aren't teasers
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -29,12 +31,16 @@ _MARKUP = re.compile(
     r"|<[a-zA-Z/!?][^>]*(?:>|\Z)", re.S | re.I)
 #: Elements that never hold the article.
 _OTHER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "figcaption", "object", "audio", "video"}
-#: Words in class, id or role that say the same.
+#: Those of them that never wrap a whole page either.
+_ALWAYS_OTHER = _OTHER - {"form", "object", "dialog"}
+#: Whole words of class, id or role that say the same; what only mentions a side part, as with-sidebar does, isn't one.
 _OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|respond|replies|disqus|cookies?|consent|gdpr|notice|"
+    r"(?:^|\s)(?:(?:site|page|main|global|top|bottom|left|right|header|primary|secondary|post|entry|article|blog|user|mobile|cookie)[_-]+)*"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|respond|replies|disqus|cookies?|consent|gdpr|notice|"
     r"menu|nav|navbar|navigation|footer|masthead|sidebar|side|aside|widgets?|promo\w*|sponsor\w*|related|recommend\w*|"
     r"share|sharing|social|subscribe|newsletter|popup|modal|login|search|pagination|pager|copyright|complementary|contentinfo)"
-    r"(?:$|[\s_-])", re.I)
+    r"(?:[_-]+(?:\d+|ad|area|banner|bar|block|body|box|button|buttons|container|content|footer|form|inner|items?|left|links?|list|"
+    r"menu|message|nav|notice|panel|popup|posts?|primary|right|secondary|section|slot|text|top|unit|widgets?|wrap|wrapper))*(?:$|\s)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none""", re.I)
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -51,20 +57,59 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     return any(_OTHER_NAMES.search(x.strip("\"'")) for x in _NAMES.findall(attributes)) or bool(_HIDDEN.search(attributes))
 
 
+class _Extents:
+    """Where the elements of a page end, and which of them hold its article."""
+
+    def __init__(self, html: str):
+        self.ends: dict[int, int] = {}  # of closed elements, by the place of their start tag
+        self.texts = [(0, 0)]  # place, and length of the text before it
+        self.articles: list[int] = []
+        self.mains: list[int] = []
+        opened: dict[str, list[int]] = {}
+        at = total = 0
+        for m in _MARKUP.finditer(html):
+            total += m.start() - at
+            at = m.end()
+            self.texts.append((m.start(), total))
+            tag = (m["tag"] or "").lower()
+            if not tag or tag in _VOID:
+                continue
+            if m["end"] != "/":
+                opened.setdefault(tag, []).append(m.start())
+                if tag in ("article", "main"):
+                    (self.articles if tag == "article" else self.mains).append(m.start())
+            elif opened.get(tag):
+                self.ends[opened[tag].pop()] = m.start()
+        self.total = total + len(html) - at
+
+    def hold_article(self, start: int) -> bool:
+        """Whether an element holds the main element, all articles and a fair part of the
+        text, or, on a page that names neither, most of the text."""
+        end = self.ends[start]
+        if any(start < place < end for place in self.mains):
+            return True
+        if not all(start < place < end for place in self.articles) or self.mains:
+            return False
+        before, after = (self.texts[bisect_left(self.texts, (place, 0))][1] for place in (start, end))
+        return after - before > self.total * (_FAIR if self.articles else 0.5)
+
+
 def page_blocks(html: str) -> list[tuple[str, int, bool]]:
     """Blocks of a page without what isn't article: (text, length outside links,
     whether it stands in an article or main element)."""
     blocks: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     plain, links, article, at = 0, 0, 0, 0
-    skipped, depth = "", 0  # the element being left out, and how many of its name are open
-    lowered = html.lower()
-    ends: dict[str, int] = {}  # by element, the next end tag found so far; -1 if there is none
+    extents: _Extents | None = None
+    hidden_to = -1  # where the element being left out ends
 
-    def is_closed(tag: str) -> bool:
-        if 0 <= ends.get(tag, 0) < at:
-            ends[tag] = lowered.find(f"</{tag}", at)
-        return ends[tag] >= 0
+    def end_if_other(start: int, tag: str) -> int:
+        """The end of an element to leave out; -1 if it stays, as what nothing closes does."""
+        nonlocal extents
+        extents = extents or _Extents(html)
+        if start not in extents.ends or tag not in _ALWAYS_OTHER and extents.hold_article(start):
+            return -1
+        return extents.ends[start]
 
     def close_block() -> None:
         nonlocal plain
@@ -76,7 +121,7 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
 
     def take(end: int) -> None:
         nonlocal plain
-        if not depth and end > at:
+        if hidden_to < 0 and end > at:
             parts.append(html[at:end])
             if not links:
                 plain += len(html[at:end].strip())
@@ -88,9 +133,9 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         closing = m["end"] == "/"
-        if depth:
-            if tag == skipped:
-                depth += -1 if closing else 1
+        if hidden_to >= 0:
+            if m.start() >= hidden_to:
+                hidden_to = -1
             continue
         if tag == "a":
             links = 0 if closing else 1
@@ -104,8 +149,7 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
         if tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
         elif not closing and tag not in _VOID and _is_other(tag, m["attributes"], article > 0):
-            if is_closed(tag):  # an element that nothing closes hides nothing
-                skipped, depth = tag, 1
+            hidden_to = end_if_other(m.start(), tag)
     take(len(html))
     close_block()
     return blocks

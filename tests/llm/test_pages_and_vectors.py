@@ -18,6 +18,11 @@ from parcelstar.llm.vector_search import nearest_vectors, segment_statistics
      "<p>Short.</div><aside>Buy</aside><form>Name <input></form>", "Title\nA sentence that is long enough to be text.\nShort."),
     ("<article><p>kept<div class=ad>cut</div><!-- <p>gone --><p>too</article>", "kept\ntoo"),
     ("<nav>unclosed <article><p>still there</article>", "still there"),
+    ("<div class='page with-sidebar'><article><p>whole</article><div class='sidebar'>cut</div></div>", "whole"),
+    ("<form id=login><div class=sidebar><main><p>in a form</main></div></form><p>outside", "in a form"),
+    ("<div class=content>" + "<p>The text of this page stands in divs." * 4 + "</div><div class=related><article>Next</article></div>",
+     "\n".join(["The text of this page stands in divs."] * 4)),
+    ("<article><p>The post.</article><div id=comments><article><p>" + "A long comment. " * 9 + "</article></div>", "The post."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
