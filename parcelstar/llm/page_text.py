@@ -2,10 +2,12 @@
 
 Markup is stripped first. What it names as something else than the article
 (menus, footers, sidebars, adverts, forms, comments, ...) goes with it, unless
-the article itself stands in there. The rest is a list of blocks, the lines of the page. For each line the lengths of
-the next few are summed, link texts not counted. The main text starts where
-this sum surges from nothing and ends where it dives for good; every
-block between those points is kept, short ones too.
+the article itself stands in there. The rest is a list of blocks, the lines of the page; where one section ends and another
+begins, empty lines lie between. For each line the lengths of
+the next few are summed, link texts not counted. Where a sum surges, text
+begins, and where the sums dive to nothing, it ends. The main text reaches from the
+start of the first surge to the last dive; every block between those points is
+kept, short ones too. An article element only bounds the search.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WINDOW = 3  # blocks in a sum
-_SURGE = 25  # characters that a window holds where the text begins, unless the page names its article
+_WINDOW = 3  # lines in a sum
+_GAP = 2  # empty lines in which the sums dive
+_SURGE = 100  # characters that a window holds in a surge; half of the page's largest sum if that is less
 _FAIR = 0.25  # share of a page's text from which its only articles aren't teasers
 
 _MARKUP = re.compile(
@@ -46,6 +49,9 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none""", re.I)
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
            "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements whose start and end each leave an empty line.
+_SECTIONS = {"div", "section", "header", "article", "main", "hr"}
+_HEADINGS = {"h1", "h2", "h3"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
@@ -94,12 +100,14 @@ class _Extents:
         return after - before > self.total * (_FAIR if self.articles else 0.5)
 
 
-def page_blocks(html: str) -> list[tuple[str, int, bool]]:
+def page_blocks(html: str) -> list[tuple[str, int, bool, int, bool]]:
     """Blocks of a page without what isn't article: (text, length outside links,
-    whether it stands in an article or main element)."""
-    blocks: list[tuple[str, int, bool]] = []
+    whether it stands in an article or main element, empty lines before it,
+    whether it is a heading)."""
+    blocks: list[tuple[str, int, bool, int, bool]] = []
     parts: list[str] = []
-    plain, links, article, at = 0, 0, 0, 0
+    plain, links, article, at, gap = 0, 0, 0, 0, 0
+    heading = False
     extents: _Extents | None = None
     hidden_to = -1  # where the element being left out ends
 
@@ -112,10 +120,11 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
         return extents.ends[start]
 
     def close_block() -> None:
-        nonlocal plain
+        nonlocal plain, gap
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, plain, article > 0))
+            blocks.append((text, plain, article > 0, gap, heading))
+            gap = 0
         parts.clear()
         plain = 0
 
@@ -146,10 +155,13 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
                 continue
         else:
             close_block()
+            heading = tag in _HEADINGS and not closing
         if tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
         elif not closing and tag not in _VOID and _is_other(tag, m["attributes"], article > 0):
             hidden_to = end_if_other(m.start(), tag)
+        if hidden_to < 0 and tag in _SECTIONS:
+            gap += 1
     take(len(html))
     close_block()
     return blocks
@@ -158,20 +170,30 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     blocks = page_blocks(html)
-    named = any(inside for _, _, inside in blocks)
-    if named:
+    if any(inside for _, _, inside, _, _ in blocks):
         blocks = [b for b in blocks if b[2]]
     if not blocks:
         return ""
-    lengths = np.array([plain for _, plain, _ in blocks])
+    lengths = np.array([plain for _, plain, _, _, _ in blocks])
+    if not lengths.any():  # nothing but links: only a named article is one
+        return "\n".join(b[0] for b in blocks if b[2])
+    line = np.cumsum([1 + gap for _, _, _, gap, _ in blocks])
     total = np.concatenate([[0], np.cumsum(lengths)])
-    sums = total[np.minimum(np.arange(len(blocks)) + _WINDOW, len(blocks))] - total[:-1]
-    surge = np.flatnonzero((sums >= (1 if named else min(_SURGE, lengths.max()))) & (lengths > 0))
-    if not len(surge):
-        return "\n".join(text for text, _, _ in blocks) if named else ""
-    dive = np.flatnonzero(lengths > 0)[-1]
-    first, last = (0, len(blocks) - 1) if named else (surge[0], dive)
-    return "\n".join(text for text, _, _ in blocks[first:last + 1])
+    sums = total[np.searchsorted(line, line + _WINDOW)] - total[:-1]
+    surges = np.flatnonzero((sums >= min(_SURGE, sums.max() / 2)) & (lengths > 0))
+    first, last = surges[0], surges[-1]
+    while last + 1 < len(blocks) and blocks[last + 1][3] < _GAP:
+        last += 1
+    while first and blocks[first][3] < _GAP:
+        first -= 1
+    while not lengths[last]:
+        last -= 1
+    while not lengths[first] and not blocks[first][4]:
+        first += 1
+    # A title may stand in a section of its own, with a line or two below it.
+    titles = [i for i in range(max(0, first - _WINDOW), first) if blocks[i][4]]
+    first = titles[0] if titles else first
+    return "\n".join(b[0] for b in blocks[first:last + 1])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,10 @@ from parcelstar.llm.vector_search import nearest_vectors, segment_statistics
     ("<div class=content>" + "<p>The text of this page stands in divs." * 4 + "</div><div class=related><article>Next</article></div>",
      "\n".join(["The text of this page stands in divs."] * 4)),
     ("<article><p>The post.</article><div id=comments><article><p>" + "A long comment. " * 9 + "</article></div>", "The post."),
+    ("<div>Hello!</div><div><div><h1>Title</h1></div><div>By me</div><div><p>" + "Some text. " * 20 + "<p>End.</div></div>"
+     "<div><a href=x>More</a></div><div>(c) 2020 Someone</div>", "Title\nBy me\n" + " ".join(["Some text."] * 20) + "\nEnd."),
+    ("<article><h1>Title</h1><div><p>" + "Some text. " * 20 + "</div><div><p>" + "More text. " * 20 + "<p>End.</div><div>All rights reserved.</div></article>",
+     "Title\n" + " ".join(["Some text."] * 20) + "\n" + " ".join(["More text."] * 20) + "\nEnd."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
