@@ -1,17 +1,19 @@
 """Personal data, and the words that give it away.
 
 E-mail, IP, card and phone numbers are found by their form. Taking them out
-isn't enough if a word beside them still tells whose they were. How much a word
+isn't enough if other words still tell whose they were. How much a word
 reveals is estimated from the whole corpus: among all documents with the word,
-the share in which it stands next to one and the same protected value. A word
-seen next to that value several times, and in most of its documents, points to it; such
-words are marked too, and ``redacted`` replaces each span by its kind.
+the share in which it stands in one sentence with the same protected value. A word
+that does so several times, and in most of its documents, points to that value. Such
+words are marked wherever they occur, also in documents without the value,
+and ``redacted`` replaces each span by its kind.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,95 +26,121 @@ from parcelstar.llm import personal_data
 from parcelstar.llm.storage import settled, sized
 from parcelstar.llm.words import distinct, word_hashes
 
-_NEAR = 3  # words on either side of a value
-_TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
-_LETTER = re.compile(r"[^\W\d_]")
-
-
-def _neighbours(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans of the words beside a value that hold a letter and no value themselves."""
-    reach = 40 * _NEAR
-    while True:
-        low, high = max(0, start - reach), min(len(text), end + reach)
-        left = [m.span() for m in _TOKEN.finditer(text, low, start) if m.start() > low or low == 0][-_NEAR:]
-        right = [m.span() for m in _TOKEN.finditer(text, end, high) if m.end() < high or high == len(text)][:_NEAR]
-        if (len(left) == _NEAR or low == 0) and (len(right) == _NEAR or high == len(text)):
-            break
-        reach *= 4
-    return [(a, b) for a, b in left + right
-            if _LETTER.search(text, a, b) and not any(s < b and a < e for s, e in taken)]
+#: Words as ``word_hashes`` divides them without punctuation.
+_WORD = re.compile("[0-9A-Za-z\u00c0-\u1fff\u2080-\u2fff\u3040-\ufeff\uff10-\uff19\uff21-\U0010ffff]+")
+_SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n\s*\n")
 
 
 def _text_key(text: str | None) -> int:
     return int.from_bytes(hashlib.blake2b((text or "").encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans of each row, and the words near them with the values that they stand by."""
+def _sentences(text: str, spans: list[tuple[int, int]]) -> dict[tuple[int, int], set[int]]:
+    """The sentences around protected values, with the values in each."""
+    ends = [m.start() for m in _SENTENCE_END.finditer(text)]
+    found: dict[tuple[int, int], set[int]] = {}
+    for start, end in spans:
+        before, after = bisect_right(ends, start), bisect_left(ends, end)
+        around = ends[before - 1] if before else 0, ends[after] if after < len(ends) else len(text)
+        found.setdefault(around, set()).add(_text_key(text[start:end]))
+    return found
+
+
+def _companions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Values of a document that share their sentences, and the distinct words there."""
     for batch in batches:
         for at in range(0, len(batch), 1000):
-            part = batch.slice(at, 1000)
             rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                found = personal_data.find(text or "")
-                spans = [f"{kind}:{a}:{b}" for kind in personal_data.KINDS for a, b in found[kind]]
-                taken = [s for kind in personal_data.KINDS for s in found[kind]]
-                near = [(a, b, text[a:b], text[s:e]) for s, e in taken for a, b in _neighbours(text, s, e, taken)]
-                hashes = word_hashes(pa.array([n[2] for n in near], pa.string()))[0].view(np.int64) if near else ()
-                rows.append({
-                    "doc_id": doc_id, "text_key": _text_key(text) if near else None,
-                    **{f"n_{kind}": len(found[kind]) for kind in personal_data.KINDS}, "base": ",".join(spans),
-                    "near": [{"start": a, "end": b, "word": int(h), "value": _text_key(v)}
-                             for (a, b, _, v), h in zip(near, hashes)]})
-            yield pa.RecordBatch.from_pylist(rows, schema=_DESCRIBED)
-
-
-_DESCRIBED = pa.schema([
-    ("doc_id", pa.int64()), ("text_key", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in personal_data.KINDS),
-    ("base", pa.string()), ("near", pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "word", "value")])))])
-_DESCRIBED_SQL = ("doc_id long, text_key long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-                  "near array<struct<start:long,end:long,word:long,value:long>>")
+            for text in batch.column("text").slice(at, 1000).to_pylist():
+                spans = [s for found in personal_data.find(text or "").values() for s in found]
+                if not spans:
+                    continue
+                sentences = _sentences(text, spans)
+                hashes, first = word_hashes(pa.array([text[a:b] for a, b in sentences], pa.string()), plain=True)
+                places: dict[int, list[int]] = {}
+                for i, values in enumerate(sentences.values()):
+                    for value in values:
+                        places.setdefault(value, []).append(i)
+                together: dict[tuple[int, ...], list[int]] = {}
+                for value, where in places.items():
+                    together.setdefault(tuple(where), []).append(value)
+                for where, values in together.items():
+                    words = distinct(np.concatenate([hashes[first[i]:first[i + 1]] for i in where]))
+                    rows.append({"values": values, "words": words.view(np.int64).tolist()})
+            yield pa.RecordBatch.from_pylist(rows, schema=_COMPANIONS)
+
+
+_COMPANIONS = pa.schema([("values", pa.list_(pa.int64())), ("words", pa.list_(pa.int64()))])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of a batch each word occurs."""
     for batch in batches:
         for at in range(0, len(batch), 5000):
-            hashes, first = word_hashes(batch.column("text").slice(at, 5000))
+            hashes, first = word_hashes(batch.column("text").slice(at, 5000), plain=True)
             once = [distinct(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
             words, counts = np.unique(np.concatenate(once), return_counts=True)
             yield pa.record_batch({"word": pa.array(words.view(np.int64)), "held": pa.array(counts.astype(np.int64))})
 
 
+def _mark(telling: np.ndarray):
+    """Spans by form and those of telling words (sorted hashes), for each row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maybe = np.zeros(1 << 20, bool)  # a quick test for other words
+        maybe[telling >> np.uint64(44)] = True
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                hashes, first = word_hashes(part.column("text"), plain=True)
+                hits = np.flatnonzero(maybe[hashes >> np.uint64(44)])
+                hits = hits[np.isin(hashes[hits], telling)]
+                cuts = np.searchsorted(hits, first)
+                rows = []
+                for i, (doc_id, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())):
+                    found = personal_data.find(text or "")
+                    base = [f"{kind}:{a}:{b}" for kind in personal_data.KINDS for a, b in found[kind]]
+                    terms = []
+                    if cuts[i] < cuts[i + 1]:
+                        words = [m.span() for m in _WORD.finditer(text)]
+                        inside = bytearray(len(text))
+                        for a, b in (s for spans in found.values() for s in spans):
+                            inside[a:b] = b"\1" * (b - a)
+                        terms = [f"term:{a}:{b}" for a, b in (words[k] for k in hits[cuts[i]:cuts[i + 1]] - first[i])
+                                 if not any(inside[a:b])]
+                    rows.append({"doc_id": doc_id, **{f"n_{kind}": len(found[kind]) for kind in personal_data.KINDS},
+                                 "base": ",".join(base), "spans": ",".join(base + terms)})
+                yield pa.RecordBatch.from_pylist(rows, schema=_MARKED)
+    return run
+
+
+_MARKED = pa.schema([("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in personal_data.KINDS),
+                     ("base", pa.string()), ("spans", pa.string())])
+
+
 def personal_spans(documents: DataFrame, share: float = 0.5, support: int = 2) -> DataFrame:
     """One row per input row: ``doc_id``; ``n_email``, ``n_ip``, ``n_card``, ``n_phone``;
-    ``base``, the spans found by form; and ``spans``, those and the telling words
-    (kind ``term``). Spans read ``kind:start:end`` in code points, end exclusive, joined
-    by commas in the order of kinds, then of places.
+    ``base``, the spans found by form; and ``spans``, those and every occurrence of
+    telling words outside them (kind ``term``). Spans read ``kind:start:end`` in code points, end
+    exclusive, joined by commas in the order of kinds, then of places.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A word is
-    telling if it stands next to the same value in at least ``support`` documents
+    telling if it stands in a sentence with the same value in at least ``support`` documents
     and in at least ``share`` of all that hold it. A null or empty text has no spans.
-    Repeated rows each get their result and count as so many documents.
+    Repeated rows each get their result and count as so many documents. Each
+    executor holds the telling words, at 8 bytes each.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = settled(rows.mapInArrow(_describe, _DESCRIBED_SQL))
-    beside = settled(described.where(F.size("near") > 0).select("doc_id", "text_key", F.explode("near").alias("near"))
-                     .select("doc_id", "text_key", "near.*"))
-    together = (beside.select("doc_id", "text_key", "word", "value").distinct()
-                .groupBy("word", "value").agg(F.count("*").alias("together")).where(F.col("together") >= support))
-    candidates = settled(together)
-    wanted = sized(candidates.select("word").distinct())
-    held = rows.mapInArrow(_document_counts, "word long, held long").join(wanted, "word", "left_semi").groupBy("word").agg(
-        F.sum("held").alias("held"))
-    telling = settled(candidates.join(held, "word").where(F.col("together") >= share * F.col("held")).select("word", "value"))
-    terms = (beside.join(sized(telling), ["word", "value"]).select("doc_id", "text_key", "start", "end").distinct()
-             .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms"))
-             .select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), F.array_join(
-                 F.transform("terms", lambda t: F.format_string("term:%d:%d", t["start"], t["end"])), ",").alias("terms")))
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
-    return described.join(sized(settled(terms)), same, "left").select(
-        "doc_id", *(f"n_{kind}" for kind in personal_data.KINDS), "base", F.concat_ws(",", F.expr("nullif(base, '')"), "terms").alias("spans"))
+    companions = settled(rows.select("text").mapInArrow(_companions, "values array<long>, words array<long>"))
+    values = companions.select(F.explode("values").alias("value"), "words")
+    repeated = settled(values.groupBy("value").count().where(F.col("count") >= support).select("value"))
+    candidates = settled(values.join(sized(repeated), "value", "left_semi").select("value", F.explode("words").alias("word"))
+                         .groupBy("word", "value").agg(F.count("*").alias("together")).where(F.col("together") >= support)
+                         .groupBy("word").agg(F.max("together").alias("together")))
+    held = (rows.mapInArrow(_document_counts, "word long, held long").join(sized(candidates.select("word")), "word", "left_semi")
+            .groupBy("word").agg(F.sum("held").alias("held")))
+    telling = candidates.join(held, "word").where(F.col("together") >= share * F.col("held")).select("word").toArrow()
+    words = np.sort(telling.column("word").to_numpy().astype(np.int64).view(np.uint64))
+    return rows.mapInArrow(_mark(words), "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string")
 
 
 @F.pandas_udf(StringType())

@@ -216,6 +216,15 @@ def test_personal_data_and_telling_words(spark):
     assert [r[0] for r in clean.select(redacted("text", "spans")).collect()] == ["write to <email> <term> today", None]
 
 
+def test_telling_words_are_marked_everywhere(spark):
+    mail = "jo.doe@mail.example.com"  # a made-up contact
+    rows = [(1, f"Zebulon, of the office in town, reads {mail} daily. Zebulon's in."), (2, f"For Zebulon in the town office of ours: {mail}"),
+            (3, "\u00bfIs it (Zebulon)?"), *((k, "the office in town of ours reads daily for it") for k in range(4, 9))]
+    found = {r["doc_id"]: r["spans"] for r in personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == "email:38:61,term:0:7,term:69:76" and found[2] == "email:40:63,term:4:11" and found[3] == "term:8:15"
+    assert not any(found[k] for k in range(4, 9))
+
+
 def test_a_row_without_id_connects_its_neighbours(spark):
     base = [f"w{i}" for i in range(40)]
     end = base[:-3] + ["x1", "x2", "x3"]  # links with the text above and that below, which don't link
