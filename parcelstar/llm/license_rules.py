@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from parcelstar.llm.license_sentences import RULES, SENTENCES
 
-#: A sentence ends at white space after its last mark. In the first reading a line
+#: A sentence ends at white space after its last mark, but not inside "v. 2.0". In the first reading a line
 #: break ends it too (notices often stand under unfinished text), in the second it
-#: doesn't (notices are often wrapped).
-_LINES = r"(?<=[.:;!?])\s+|[\r\n]+"
-_WRAPPED = r"(?<=[.:;!?])\s+|\n\s*\n"
+#: doesn't (notices are often wrapped), but a line without letters and digits does, as
+#: between the paragraphs of a comment.
+_END = r"(?<=[.:;!?])(?<![^A-Za-z][vV]\.)\s+"
+_LINES = _END + r"|[\r\n]+"
+_WRAPPED = _END + r"|\n[^\p{L}\p{N}\n]*\n"
 
 
 def _identifiers(text: Column, ends: str, sentences: Mapping[str, str]) -> Column:

@@ -24,6 +24,14 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
     "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gnu-warranty",
+    # The same as their official headers have them, in parts that end at colons and semicolons
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-terms",
+    "either version 3 of the license or at your option any later version": "gpl-3-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-terms",
+    "either version 2 of the license or at your option any later version": "gpl-2-or-later",
+    "this program is distributed in the hope that it will be useful but without any warranty": "gnu-no-warranty",
+    "without even the implied warranty of merchantability or fitness for a particular purpose": "gnu-implied-warranty",
     "this work is licensed under the gnu general public license version 3": "gpl-3-named",
     "licensed under the gnu general public license version 3": "gpl-3-named",
     "licensed under the gnu general public license version 2": "gpl-2-named",
@@ -52,8 +60,12 @@ RULES = [
     ("Apache-2.0", ["apache-2-named"]),
     ("GPL-3.0-or-later", ["gpl-3-later", "gnu-warranty"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
+    ("GPL-3.0-or-later", ["gpl-3-terms"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later", "gnu-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-2.0-or-later", ["gpl-2-terms"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "gpl-2-or-later"]),
     ("GPL-3.0-only", ["gpl-3-named"]),
     ("GPL-2.0-only", ["gpl-2-named"]),
     ("MPL-2.0", ["mpl-2-header"]),

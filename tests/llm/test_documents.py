@@ -126,6 +126,35 @@ def test_licenses_follow_their_sentences(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_official_headers_are_found_plain_and_in_comments(spark):
+    gnu = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation{1} either version {2} of the License, or\n(at your option) any later version.\n\n"
+           "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty "
+           "of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details.")
+    headers = {
+        "GPL-3.0-or-later": gnu.format(":", ",", 3), "GPL-2.0-or-later": gnu.format(";", ";", 2),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with '
+                      "the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0",
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+               'files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, '
+               "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software "
+               "is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be "
+               "included in all\ncopies or substantial portions of the Software.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+               "that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0\nInternational License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0\nInternational License."}
+    texts = {}
+    for name, header in headers.items():
+        named = "Copyright (c) 2020 Jane Doe\n\n" + header  # a made-up holder
+        texts |= {(name, "plain"): named, **{(name, mark): "\n".join(f"{mark} {line}".rstrip() for line in named.split("\n")) for mark in (" *", "#", "//")}}
+    rows = spark.createDataFrame([(f"{n} {m}", t) for (n, m), t in texts.items()], "doc_id string, text string")
+    assert {r["doc_id"]: r["licenses"] for r in license_scan(rows).collect()} == {f"{n} {m}": [n] for n, m in texts}
+
+
 def test_token_files_round_trip(spark, documents, texts, nothing, tokenizer_dir):
     path = table_path(documents, "test-tokens")
     write_token_files(documents, f"{tokenizer_dir}/word_bpe_49k.json", path)
