@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.llm.alignment import aligned_tokens
 from parcelstar.llm.contamination import find_leaks
 from parcelstar.llm.license_rules import license_scan
 from parcelstar.llm.near_duplicates import near_duplicate_groups
@@ -91,3 +92,9 @@ def documents_to_token_files(spark: SparkSession, documents: DataFrame) -> DataF
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in each document."""
+    return aligned_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                          tokenizer_file("piece_bpe_32k.model"))
