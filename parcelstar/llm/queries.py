@@ -18,6 +18,7 @@ from parcelstar.llm.storage import table_path
 from parcelstar.llm.token_counts import token_counts
 from parcelstar.llm.token_files import token_index, write_token_files
 from parcelstar.llm.toxicity import fit_severity, graded
+from parcelstar.llm.vantage_trees import nearest_by_cosine
 from parcelstar.llm.vector_search import nearest_vectors
 
 
@@ -98,3 +99,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer match in each document."""
     return aligned_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
                           tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors found, by cosine, for every vector whose id is divisible by 50."""
+    return nearest_by_cosine(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
