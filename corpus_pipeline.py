@@ -10,20 +10,19 @@ of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelstar.llm import queries
 from parcelstar.llm.contamination import without_leaks
 from parcelstar.llm.near_duplicates import without_near_duplicates
 from parcelstar.llm.source_mix import mixed_documents
 from parcelstar.llm.storage import table_path
-from parcelstar.llm.toxicity import fit_severity, graded
+from parcelstar.llm.toxicity import fit_severity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model, fitted on the labelled ones, doesn't reject."""
     model = fit_severity(docs, queries.severity_grades(queries.table(spark, sf_dir, "labels")))
-    return graded(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    return without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

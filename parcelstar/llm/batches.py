@@ -1,7 +1,8 @@
-"""Cut Arrow batches into parts of bounded size."""
+"""Cut Arrow batches into parts of bounded size, and give memory back after a task."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,3 +19,11 @@ def parts(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[p
         end = max(start + 1, int(np.searchsorted(ends, before + size)))
         yield batch.slice(start, end - start)
         start = end
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A task's Python process lives on beside later stages, which need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU library
+    if trim:
+        trim(0)
