@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.llm.batches import parts
+from parcelstar.llm.batches import parts, release_memory
 from parcelstar.llm.storage import settled, sized, table_path
 
 #: A blank at either end or beside other white space; such texts are split with more care.
@@ -239,7 +239,7 @@ def _align(byte_level: str, pieces: str):
                     [rows.column("doc_id"), *map(pa.array, sizes.T), pa.array(digests, pa.string()),
                      pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
-        pa.default_memory_pool().release_unused()  # this process lives on, beside other stages
+        release_memory()
     return run
 
 

@@ -29,13 +29,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parcelstar.llm.batches import parts, release_memory
 from parcelstar.llm.components import components, star_labels
 from parcelstar.llm.storage import settled, sized
 from parcelstar.llm.words import mix, shingle_sets
 
 #: Share of all hashes whose shingles are counted to find documents that can't link.
 #: A document has to show more than a quarter of its set as its own, so somewhat more is looked at.
-_COUNTED = 0.4
+_COUNTED = 0.35
+#: Bits of a shingle's hash by which it is counted. Shingles that then look alike seem shared, and their sets stay.
+_COUNTED_BITS = 48
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -46,43 +49,45 @@ def _set_id(shingles: np.ndarray) -> int:
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for part in parts(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_id": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
                 })
+        release_memory()
     return run
 
 
 def _low_shingles(width: int):
     """Rows (shingle, set_id) for the shingles with the lowest hashes."""
-    bound = np.uint64(int(_COUNTED * 2**64))
+    bound, mask = np.uint64(int(_COUNTED * 2**64)), np.uint64(2**64 - 2**(64 - _COUNTED_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                sets = shingle_sets(batch.column("text").slice(start, 1000), width)
+            for part in parts(batch, "text"):
+                sets = shingle_sets(part.column("text"), width)
                 low = [s[:np.searchsorted(s, bound)] for s in sets]
                 owners = np.repeat(np.array([_set_id(s) for s in sets], np.uint64), [len(s) for s in low])
-                yield pa.record_batch({"shingle": pa.array(np.concatenate(low).view(np.int64)),
+                yield pa.record_batch({"shingle": pa.array((np.concatenate(low) & mask).view(np.int64)),
                                        "set_id": pa.array(owners.view(np.int64))})
+        release_memory()
     return run
 
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                sets = shingle_sets(batch.column("text").slice(start, 1000), width)
+            for part in parts(batch, "text"):
+                sets = shingle_sets(part.column("text"), width)
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.record_batch({
                     "set_id": pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "shingles": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64))),
                 })
+        release_memory()
     return run
 
 
@@ -182,10 +187,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
                    .where("n > 0").dropDuplicates(["set_id"]))
 
     groups = components(_links(sets, percent)).select(F.col("node").alias("set_id"), "label")
-    named = nodes.join(groups, "set_id", "left").select(
-        "set_id", "first_doc", F.coalesce("label", "set_id").alias("label"))
-    lowest = named.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    found = settled(named.join(lowest, "label").select("set_id", "component_id"))
+    named = settled(nodes.join(groups, "set_id", "left").select(
+        "set_id", "first_doc", F.coalesce("label", "set_id").alias("label")))
+    # Sets that link with nothing need no look-up, so a large group's rows don't meet in one task.
+    lowest = settled(named.groupBy("label").agg(F.min("first_doc").alias("component_id"), F.count("*").alias("sets")).where("sets > 1"))
+    found = settled(named.join(sized(lowest), "label", "left").select("set_id", F.coalesce("component_id", "first_doc").alias("component_id")))
     return (described.join(sized(found.where("set_id is not null")), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parcelstar.llm.batches import release_memory
 from parcelstar.llm.pieces import encoder
 
 _BITS = 20  # frequencies of a segment sum to 2 ** _BITS
@@ -145,7 +146,7 @@ def _encode(tokenizer_path: str, end_id: int):
                     "lengths": pa.array([lengths], pa.list_(pa.int64())), "n_tokens": pa.array([len(ids)], pa.int64()),
                     "frequencies": pa.array([table], pa.binary()), "blocks": pa.array([blocks], _BLOCKS)})
                 segment += 1
-        pa.default_memory_pool().release_unused()  # this process lives on, beside other stages
+        release_memory()
     return run
 
 
