@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from parcelstar.session import join_path
 from parcelstar.sources.schemas import RAW_TABLES, STAGING_SCHEMAS
 
-# Tables whose free text may hold line breaks; only these CSVs are read
-# multi-line, since multi-line CSV cannot be split across tasks.
-MULTILINE_CSV = {"order_reviews"}
+#: How CSV files are read: quoted fields keep line breaks and blanks, and quoted empty text isn't NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\ue000", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class Tables(dict):
@@ -72,11 +72,7 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str, fmt: str = "par
     elif fmt == "csv":
         # Every CSV column is read as text and typed by name afterwards:
         # a schema handed to the CSV reader would bind by position.
-        reader = spark.read.option("header", True).option("inferSchema", False)
-        reader = reader.option("escape", '"')
-        if name in MULTILINE_CSV:
-            reader = reader.option("multiLine", True)
-        df = reader.csv(path)
+        df = spark.read.options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return conform(df, schema)
@@ -92,7 +88,7 @@ def read_source(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parque
     path = join_path(raw_dir, f"{name}.{fmt}")
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
 def read_staging(spark: SparkSession, raw_dir: str, fmt: str = "parquet",
