@@ -8,10 +8,14 @@ work root, in a folder named after the input (see ``parcelstar.session``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.operators import quality
 from parcelstar.operators.dimensions import (
+    DATE_END,
+    DATE_START,
     category_label_counts,
     dim_customer,
     dim_date,
@@ -34,8 +38,8 @@ from parcelstar.sources.raw import read_source, read_staging
 from parcelstar.sources.sinks import write_fact_layout, write_table
 
 
-def _star(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return wh.warehouse_for(spark, raw_dir).star
+def _star(spark: SparkSession, raw_dir: str, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
+    return wh.warehouse_for(spark, raw_dir, date_start=start, date_end=end).star
 
 
 def _geography(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -65,9 +69,19 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.stage_raw_tables(spark, raw_dir, join_path(root, "staging", wh.new_run_id()))
 
 
-def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the date dimension: one row per day of the calendar."""
-    return _written(spark, raw_dir, "dim_date", dim_date(spark))
+def build_dim_date(spark: SparkSession, raw_dir: str, start: str = DATE_START, end: str = DATE_END) -> DataFrame:
+    """Write the date dimension: one row per day from ``start`` to ``end``.
+
+    Purchases outside it get no date key. How many there are is written as table
+    ``dim_date_coverage``, and a warning tells if there are any.
+    """
+    dates = dim_date(spark, start, end)
+    orders = read_staging(spark, raw_dir, names=("order_headers",)).order_headers
+    coverage = _written(spark, raw_dir, "dim_date_coverage", quality.calendar_coverage(orders, dates)).first()
+    if coverage["orders_outside_calendar"]:
+        logging.getLogger(__name__).warning("%d orders fall outside the calendar %s to %s",
+                                            coverage["orders_outside_calendar"], start, end)
+    return _written(spark, raw_dir, "dim_date", dates)
 
 
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -104,27 +118,21 @@ def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Validate a written run and return the report that is kept with it: the
-    newest published run, or a new one if nothing is published."""
+    """The validation report that is kept with the newest complete build of these tables."""
     root = wh.default_root(spark, raw_dir)
-    found = wh.published_warehouse(spark, root)
-    run_id = found[0] if found else wh.build_warehouse_run(spark, raw_dir, root)[0]
+    run_id, _ = wh.complete_run(spark, raw_dir, root)
     return spark.read.parquet(join_path(root, "runs", run_id, "_validation"))
 
 
 def publish_report_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the thirteen dashboard tables from one warehouse version; rows per report.
 
-    The newest published warehouse is used. When none exists, the warehouse
-    is built; if its validation blocks publishing (the sample tables carry
-    repeated product and seller rows and purchases outside the calendar, so
-    they always do), the reports come from that validated run instead.
+    This is the newest complete build of these tables, made first if there is
+    none. If validation kept it from being published, the reports are
+    marked as not published, and published ones stay as they are.
     """
     root = wh.default_root(spark, raw_dir)
-    if wh.published_warehouse(spark, root) is not None:
-        return publish(spark, root)
-    run_id, published, _ = wh.build_warehouse_run(spark, raw_dir, root)
-    return publish(spark, root, None if published else run_id)
+    return publish(spark, root, *wh.complete_run(spark, raw_dir, root))
 
 
 def delivered_items(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -170,8 +178,9 @@ def measures_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.measures_by_category(_star(spark, raw_dir))
 
 
-def measures_by_purchase_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.measures_by_purchase_month(_star(spark, raw_dir))
+def measures_by_purchase_month(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+                               end: str = DATE_END) -> DataFrame:
+    return reports.measures_by_purchase_month(_star(spark, raw_dir, start, end))
 
 
 def measures_by_customer_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -196,8 +205,9 @@ def delivery_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.delivery_outcomes(_star(spark, raw_dir))
 
 
-def late_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.late_trend(_star(spark, raw_dir))
+def late_trend(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+               end: str = DATE_END) -> DataFrame:
+    return reports.late_trend(_star(spark, raw_dir, start, end))
 
 
 def late_by_category_top10(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -224,8 +234,9 @@ def fault_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.fault_split(_star(spark, raw_dir))
 
 
-def leg_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.leg_trend(_star(spark, raw_dir))
+def leg_trend(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+              end: str = DATE_END) -> DataFrame:
+    return reports.leg_trend(_star(spark, raw_dir, start, end))
 
 
 def sla_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -250,8 +261,9 @@ def review_by_delay_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_by_delay_days(_star(spark, raw_dir))
 
 
-def seller_month_sla_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.seller_month_sla_trend(_star(spark, raw_dir))
+def seller_month_sla_trend(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+                           end: str = DATE_END) -> DataFrame:
+    return reports.seller_month_sla_trend(_star(spark, raw_dir, start, end))
 
 
 def late_rate_by_category_and_state(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -262,8 +274,9 @@ def fault_split_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.fault_split_by_seller(_star(spark, raw_dir))
 
 
-def late_rate_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.late_rate_by_state_month(_star(spark, raw_dir))
+def late_rate_by_state_month(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+                             end: str = DATE_END) -> DataFrame:
+    return reports.late_rate_by_state_month(_star(spark, raw_dir, start, end))
 
 
 def approx_orders_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -294,8 +307,9 @@ def seller_priority_quadrant(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.seller_priority_quadrant(_star(spark, raw_dir))
 
 
-def carrier_transit_by_route_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.carrier_transit_by_route_month(_star(spark, raw_dir))
+def carrier_transit_by_route_month(spark: SparkSession, raw_dir: str, start: str = DATE_START,
+                                   end: str = DATE_END) -> DataFrame:
+    return reports.carrier_transit_by_route_month(_star(spark, raw_dir, start, end))
 
 
 def measures_by_purchase_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:

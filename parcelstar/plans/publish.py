@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelstar.operators.fact import assemble_star
 from parcelstar.operators.quality import table_counts
@@ -18,7 +19,7 @@ from parcelstar.session import join_path
 from parcelstar.sources.sinks import write_table
 
 
-def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = None, published: bool = True) -> DataFrame:
     """Write the thirteen report tables of one warehouse run; rows per report.
 
     The run is the newest published one, or ``run_id`` when given. The star
@@ -27,7 +28,8 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
     version, the fact is joined to its dimensions once, and order-grain
     aggregations reuse the buckets. Category reports merge
     near-duplicate labels before grouping. Reports are written to a new
-    folder inside the run, so earlier ones stay readable.
+    folder inside the run, so earlier ones stay readable; its table ``_reports``
+    lists them and marks them as ``published`` or not.
     """
     if run_id is None:
         found = published_warehouse(spark, root)
@@ -44,4 +46,6 @@ def publish_report_tables(spark: SparkSession, root: str, run_id: str | None = N
         path = join_path(folder, name)
         write_table(report(star), path)
         written[name] = spark.read.parquet(path)
-    return table_counts(written, list(DASHBOARD_REPORTS), label="report_name")
+    counts = table_counts(written, list(DASHBOARD_REPORTS), label="report_name")
+    write_table(counts.withColumn("published", F.lit(published)).coalesce(1), join_path(folder, "_reports"))
+    return spark.read.parquet(join_path(folder, "_reports")).drop("published")

@@ -49,6 +49,8 @@ from parcelstar.sources.raw import Tables, read_staging
 from parcelstar.sources.schemas import RAW_TABLES
 from parcelstar.sources.sinks import (
     latest_published_run,
+    newest_complete_run,
+    note_complete_run,
     publish_run,
     save_bucketed,
     write_fact_layout,
@@ -135,19 +137,29 @@ def materialize_star(spark: SparkSession, star: DataFrame, root: str, label: str
                          _table_name(label, app, root), "order_nk", buckets)
 
 
-_CACHE: dict[tuple[str, str, str], Warehouse] = {}
+_CACHE: dict[tuple[str, ...], Warehouse] = {}
 _CACHE_LOCK = threading.Lock()
 
 
-def warehouse_for(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> Warehouse:
-    """The warehouse built from ``raw_dir``, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, os.path.normpath(raw_dir), fmt)
+def input_state(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
+    """A short text that changes with the files of the raw tables (names, sizes, times of writing)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([join_path(raw_dir, f"{name}.{fmt}") for name in RAW_TABLES]))
+    row = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return format(int(row[0] or 0) % (1 << 64), "016x")
+
+
+def warehouse_for(spark: SparkSession, raw_dir: str, fmt: str = "parquet", date_start: str = DATE_START,
+                  date_end: str = DATE_END) -> Warehouse:
+    """The warehouse built from ``raw_dir``, built once per session, calendar and state of the input files."""
+    state = input_state(spark, raw_dir, fmt)
+    key = (spark.sparkContext.applicationId, os.path.normpath(raw_dir), fmt, date_start, date_end, state)
     with _CACHE_LOCK:
         cached = _CACHE.get(key)
         if cached is None:
-            built = build_frames(spark, read_staging(spark, raw_dir, fmt))
-            star = materialize_star(spark, built.star, dataset_root(spark, raw_dir),
-                                    "star_" + dataset_slug(raw_dir))
+            built = build_frames(spark, read_staging(spark, raw_dir, fmt), date_start, date_end)
+            label = "_".join(["star", dataset_slug(raw_dir), date_start, date_end, state])
+            star = materialize_star(spark, built.star, dataset_root(spark, raw_dir), label)
             cached = Warehouse(tables=built.tables, dims=built.dims, star=star)
             _CACHE[key] = cached
         return cached
@@ -225,10 +237,19 @@ def build_warehouse_run(spark: SparkSession, raw_dir: str, root: str, fmt: str =
                         ) -> tuple[str, bool, DataFrame]:
     """``build_warehouse`` returning (run id, published, counts)."""
     run_id = new_run_id()
-    run_dir = join_path(root, "runs", run_id)
-    staging_dir = join_path(run_dir, "_staging")
+    state = input_state(spark, raw_dir, fmt)
+    staging_dir = join_path(root, "runs", run_id, "_staging")
     stage_raw_tables(spark, raw_dir, staging_dir, fmt)
-    staging = read_written_staging(spark, staging_dir)
+    return build_staged_run(spark, root, run_id, read_written_staging(spark, staging_dir), state, date_start, date_end)
+
+
+def build_staged_run(spark: SparkSession, root: str, run_id: str, staging: Tables, state: str,
+                     date_start: str = DATE_START, date_end: str = DATE_END) -> tuple[str, bool, DataFrame]:
+    """Build, validate and publish run ``run_id`` from written staging tables.
+
+    The run is noted as complete with ``state``, which tells the input that it was made from.
+    """
+    run_dir = join_path(root, "runs", run_id)
     wh = build_frames(spark, staging, date_start, date_end)
     tables = wh.table_map()
     fact = tables.pop("fact_order_item")
@@ -245,10 +266,17 @@ def build_warehouse_run(spark: SparkSession, raw_dir: str, root: str, fmt: str =
     published = failed == 0
     if published:
         publish_run(spark, root, run_id)
+    note_complete_run(spark, root, run_id, state, published)
     counts = table_counts(written, WAREHOUSE_TABLES)
     return run_id, published, counts.withColumn("published", F.lit(published))
 
 
+def complete_run(spark: SparkSession, raw_dir: str, root: str) -> tuple[str, bool]:
+    """(run id, published) of the newest complete build of the tables as they are now, made if there is none."""
+    found = newest_complete_run(spark, root, input_state(spark, raw_dir))
+    return found or build_warehouse_run(spark, raw_dir, root)[:2]
+
+
 def published_warehouse(spark: SparkSession, root: str) -> tuple[str, dict[str, DataFrame]] | None:
     """The newest published run under ``root`` and its tables, or None."""
     run_id = latest_published_run(spark, root)

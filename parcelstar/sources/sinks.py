@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,13 @@ POINTER_SCHEMA = T.StructType([
     T.StructField("published_at", T.TimestampNTZType(), False),
 ])
 
+COMPLETE_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType(), False),
+    T.StructField("state", T.StringType(), False),
+    T.StructField("published", T.BooleanType(), False),
+    T.StructField("completed_at", T.TimestampNTZType(), False),
+])
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` with ``df`` (Parquet)."""
@@ -45,24 +52,41 @@ def write_fact_layout(fact: DataFrame, path: str) -> str:
     return path
 
 
-def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Append a pointer naming ``run_id`` as the published warehouse under ``root``."""
+def _append_row(spark: SparkSession, path: str, row: tuple, schema: T.StructType) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    pointer = spark.createDataFrame([(run_id, now)], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("append").parquet(join_path(root, "published"))
+    spark.createDataFrame([(*row, now)], schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def latest_published_run(spark: SparkSession, root: str) -> str | None:
-    """The run id of the newest pointer, or None when nothing was published."""
-    path = join_path(root, "published")
+def _newest_row(spark: SparkSession, path: str, schema: T.StructType, where: Column) -> Row | None:
     try:
-        pointers = spark.read.schema(POINTER_SCHEMA).parquet(path)
-        newest = pointers.orderBy(F.desc("published_at"), F.desc("run_id")).limit(1).collect()
-    except Exception as exc:  # a missing folder means nothing was published yet
+        rows = spark.read.schema(schema).parquet(path).where(where)
+        return rows.orderBy(F.desc(schema.names[-1]), F.desc("run_id")).first()
+    except Exception as exc:  # a missing folder means that nothing was noted yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return newest[0]["run_id"] if newest else None
+
+
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Append a pointer naming ``run_id`` as the published warehouse under ``root``."""
+    _append_row(spark, join_path(root, "published"), (run_id,), POINTER_SCHEMA)
+
+
+def latest_published_run(spark: SparkSession, root: str) -> str | None:
+    """The run id of the newest pointer, or None when nothing was published."""
+    newest = _newest_row(spark, join_path(root, "published"), POINTER_SCHEMA, F.lit(True))
+    return newest["run_id"] if newest else None
+
+
+def note_complete_run(spark: SparkSession, root: str, run_id: str, state: str, published: bool) -> None:
+    """Note that all tables of a run are written and validated, and from what ``state`` of the input."""
+    _append_row(spark, join_path(root, "complete"), (run_id, state, published), COMPLETE_SCHEMA)
+
+
+def newest_complete_run(spark: SparkSession, root: str, state: str) -> tuple[str, bool] | None:
+    """(run id, published) of the newest complete run made from ``state`` of the input."""
+    newest = _newest_row(spark, join_path(root, "complete"), COMPLETE_SCHEMA, F.col("state") == state)
+    return (newest["run_id"], newest["published"]) if newest else None
 
 
 def save_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
