@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from parcelstar.plans import jobs
+from parcelstar.plans import analyses as a
+from parcelstar.plans import address_history, jobs, stored_keys
 from parcelstar.plans import quality_sql as q
 from parcelstar.plans import report_sql as r
 from parcelstar.plans import warehouse_sql as w
@@ -78,6 +79,15 @@ CASES = [
     (jobs.repeat_purchase_after_late, r.REPEAT_PURCHASE_AFTER_LATE_SQL),
     (jobs.late_rate_by_product_weight, r.LATE_RATE_BY_PRODUCT_WEIGHT_SQL),
     (jobs.late_rate_by_package_volume, r.LATE_RATE_BY_PACKAGE_VOLUME_SQL),
+    (address_history.build_customer_address_history, address_history.ADDRESS_HISTORY_SQL),
+    (stored_keys.refresh_dimension_keys, stored_keys.DIMENSION_KEYS_SQL),
+    (a.promise_days_by_route, a.PROMISE_DAYS_BY_ROUTE_SQL),
+    (a.transit_change_drivers, a.TRANSIT_CHANGE_DRIVERS_SQL),
+    (a.review_words_by_outcome, a.REVIEW_WORDS_BY_OUTCOME_SQL),
+    (a.revenue_payment_mismatches, a.REVENUE_PAYMENT_MISMATCHES_SQL),
+    (a.overdue_open_orders, a.OVERDUE_OPEN_ORDERS_SQL),
+    (a.seller_late_vs_expected, a.SELLER_LATE_VS_EXPECTED_SQL),
+    (a.order_backlog_by_day, a.ORDER_BACKLOG_BY_DAY_SQL),
     (stream_jobs.stream_orders_to_fact, r.STREAMED_FACT_SQL),
     (stream_jobs.stream_daily_late_rate, r.DAILY_LATE_RATE_SQL),
     (stream_jobs.stream_review_impact, r.REVIEW_IMPACT_SQL),
