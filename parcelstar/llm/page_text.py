@@ -6,8 +6,8 @@ the article itself stands in there. The rest is a list of blocks, the lines of t
 begins, empty lines lie between. For each line the lengths of
 the next few are summed, link texts not counted. Where a sum surges, text
 begins, and where the sums dive to nothing, it ends. The main text reaches from the
-start of the first surge to the last dive; every block between those points is
-kept, short ones too. An article element only bounds the search.
+start of the first surge to the last dive, and where it ends inside an article element, on to
+that element's edge. Every block between those points is kept, short ones and lists of links too.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _MARKUP = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"|<[a-zA-Z/!?][^>]*(?:>|\Z)", re.S | re.I)
 #: Elements that never hold the article.
-_OTHER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "figcaption", "object", "audio", "video"}
+_OTHER = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "object", "audio", "video"}
 #: Those of them that never wrap a whole page either.
 _ALWAYS_OTHER = _OTHER - {"form", "object", "dialog"}
 #: Whole words of class, id or role that say the same; what only mentions a side part, as with-sidebar does, isn't one.
@@ -52,6 +52,8 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 #: Elements whose start and end each leave an empty line.
 _SECTIONS = {"div", "section", "header", "article", "main", "hr"}
 _HEADINGS = {"h1", "h2", "h3"}
+#: A copyright line in a section of its own at the end of an article.
+_NOTICE = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved).{0,200}", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
@@ -100,13 +102,14 @@ class _Extents:
         return after - before > self.total * (_FAIR if self.articles else 0.5)
 
 
-def page_blocks(html: str) -> list[tuple[str, int, bool, int, bool]]:
+def page_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
     """Blocks of a page without what isn't article: (text, length outside links,
-    whether it stands in an article or main element, empty lines before it,
+    number of the article or main element that it stands in or 0, empty lines before it,
     whether it is a heading)."""
-    blocks: list[tuple[str, int, bool, int, bool]] = []
+    blocks: list[tuple[str, int, int, int, bool]] = []
     parts: list[str] = []
-    plain, links, article, at, gap = 0, 0, 0, 0, 0
+    articles = [0]  # those that are open
+    plain, links, found, at, gap = 0, 0, 0, 0, 0
     heading = False
     extents: _Extents | None = None
     hidden_to = -1  # where the element being left out ends
@@ -123,7 +126,7 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, int, bool]]:
         nonlocal plain, gap
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, plain, article > 0, gap, heading))
+            blocks.append((text, plain, articles[-1], gap, heading))
             gap = 0
         parts.clear()
         plain = 0
@@ -151,14 +154,18 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, int, bool]]:
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
-            if closing or tag in _VOID or not _is_other(tag, m["attributes"], article > 0):
+            if closing or tag in _VOID or not _is_other(tag, m["attributes"], len(articles) > 1):
                 continue
         else:
             close_block()
             heading = tag in _HEADINGS and not closing
         if tag in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and tag not in _VOID and _is_other(tag, m["attributes"], article > 0):
+            if not closing:
+                found += 1
+                articles.append(found)
+            elif len(articles) > 1:
+                articles.pop()
+        elif not closing and tag not in _VOID and _is_other(tag, m["attributes"], len(articles) > 1):
             hidden_to = end_if_other(m.start(), tag)
         if hidden_to < 0 and tag in _SECTIONS:
             gap += 1
@@ -182,13 +189,21 @@ def main_text(html: str) -> str:
     sums = total[np.searchsorted(line, line + _WINDOW)] - total[:-1]
     surges = np.flatnonzero((sums >= min(_SURGE, sums.max() / 2)) & (lengths > 0))
     first, last = surges[0], surges[-1]
-    while last + 1 < len(blocks) and blocks[last + 1][3] < _GAP:
+    # A section goes on to the next gap, and a heading after it begins one more.
+    while last + 1 < len(blocks) and (blocks[last + 1][3] < _GAP or blocks[last + 1][4]):
         last += 1
     while first and blocks[first][3] < _GAP:
         first -= 1
-    while not lengths[last]:
+    of_article = [b[2] for b in blocks]
+    if of_article[last]:
+        last = len(blocks) - 1 - of_article[::-1].index(of_article[last])
+        while last > first and blocks[last][3] >= _GAP and _NOTICE.fullmatch(blocks[last][0]):
+            last -= 1
+    while not lengths[last] and not of_article[last]:
         last -= 1
-    while not lengths[first] and not blocks[first][4]:
+    if of_article[first]:
+        first = of_article.index(of_article[first])
+    while not lengths[first] and not blocks[first][4] and not of_article[first]:
         first += 1
     # A title may stand in a section of its own, with a line or two below it.
     titles = [i for i in range(max(0, first - _WINDOW), first) if blocks[i][4]]

@@ -27,6 +27,13 @@ from parcelstar.llm.vector_search import nearest_vectors, segment_statistics
      "<div><a href=x>More</a></div><div>(c) 2020 Someone</div>", "Title\nBy me\n" + " ".join(["Some text."] * 20) + "\nEnd."),
     ("<article><h1>Title</h1><div><p>" + "Some text. " * 20 + "</div><div><p>" + "More text. " * 20 + "<p>End.</div><div>All rights reserved.</div></article>",
      "Title\n" + " ".join(["Some text."] * 20) + "\n" + " ".join(["More text."] * 20) + "\nEnd."),
+    # Short, linked and captioned parts of an article belong to it.
+    ("<article><p><a href=x>First link.</a></p><div><p>A short lead.</p></div><div><p>" + "Some text. " * 20 + "</p></div><figure><img src=x>"
+     "<figcaption>A caption.</figcaption></figure><div><h2>Conclusion</h2><p>Buy local.</p></div><div><ul><li><a href=y>One</a><li><a href=z>Two</a></ul></div>"
+     "<div><p><a href=x>Last link.</a></p></div></article><div>Elsewhere.</div>",
+     "First link.\nA short lead.\n" + " ".join(["Some text."] * 20) + "\nA caption.\nConclusion\nBuy local.\nOne\nTwo\nLast link."),
+    ("<div><h1>Title</h1><p>" + "Some text. " * 20 + "</p></div><div><div><h2>Conclusion</h2><p>Buy local.</p></div></div><div><div>Hello!</div></div>",
+     "Title\n" + " ".join(["Some text."] * 20) + "\nConclusion\nBuy local."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
