@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parcelstar.functions.delivery import day_count
 from parcelstar.operators.dimensions import merge_category_column
@@ -84,6 +85,29 @@ def _with_rates(df: DataFrame, train: DataFrame) -> DataFrame:
     return _logits(out)
 
 
+def _with_earlier_rates(train: DataFrame) -> DataFrame:
+    """Training orders with the same rates, each taken over the orders of earlier months only.
+
+    A rate that held an order's own outcome would tell the model what it has to
+    predict. Orders of the first month have no earlier ones and are left out.
+    """
+    train = train.withColumn("_month", F.date_trunc("month", "purchase_ts"))
+
+    def earlier(*keys: str) -> DataFrame:
+        past = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+        months = train.groupBy(*keys, "_month").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_late"))
+        return months.select(*keys, "_month", F.sum("_n").over(past).alias("_n"), F.sum("_late").over(past).alias("_late"))
+
+    prior = earlier().where("_n > 0").select("_month", (F.col("_late") / F.col("_n")).alias("_prior"))
+    out = train.join(F.broadcast(prior), "_month")  # a row per month
+    for key, name, weight in (("customer_state", "state_late_rate", 0.0), ("seller_state", "seller_state_rate", 20.0),
+                              ("main_seller", "seller_late_rate", 20.0), ("category", "category_late_rate", 20.0)):
+        rate = F.try_divide(F.col("_late") + F.col("_prior") * weight, F.col("_n") + weight)
+        out = (out.join(broadcast_if_small(earlier(key)), [key, "_month"], "left")
+               .withColumn(name, F.coalesce(rate, "_prior")).drop("_n", "_late"))
+    return _logits(out)
+
+
 _RATE_COLUMNS = ["state_late_rate", "seller_state_rate", "seller_late_rate", "category_late_rate"]
 _CLASSIFIER_INPUTS = [f"{c}_logit" for c in _RATE_COLUMNS] + [
     "promised_days", "items", "log_freight", "sellers"]
@@ -155,7 +179,7 @@ def late_probability(orders: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     if (fit_part.select("label").distinct().count() == 2
             and valid_part.select("label").distinct().count() == 2):
         width = _tie_width(fit_part)
-        fitted = _late_pipeline().fit(_with_rates(fit_part, fit_part))
+        fitted = _late_pipeline().fit(_with_earlier_rates(fit_part))
         scored = fitted.transform(_with_rates(valid_part, fit_part)).withColumn(
             "refined", _refined(F.col("state_late_rate"), vector_to_array("probability")[1], width))
         refine = _auc(scored, "refined") > _auc(scored, "state_late_rate")
@@ -163,7 +187,7 @@ def late_probability(orders: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     test_ready = _with_rates(test, train)
     if refine:
         width = _tie_width(train)
-        fitted = _late_pipeline().fit(_with_rates(train, train))
+        fitted = _late_pipeline().fit(_with_earlier_rates(train))
         result = fitted.transform(test_ready).withColumn(
             "late_probability",
             _refined(F.col("state_late_rate"), vector_to_array("probability")[1], width))

@@ -1,7 +1,7 @@
 """Keep the fact current by merging what changed instead of rebuilding it.
 
 Every order has a fingerprint, a hash over its header, lines, reviews and
-customer row. A run compares the fingerprints of all orders with those kept by the run
+customer row, and the number of rows of each product and seller. A run compares the fingerprints of all orders with those kept by the run
 before: orders that are new, changed or gone are the touched ones, however late
 their rows arrived and whatever month they belong to. Their fact rows are
 rebuilt and replace the old ones.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelstar.operators.fact import star_for_orders
+from parcelstar.operators.joins import lookup_join
 from parcelstar.plans.warehouse import Warehouse
 from parcelstar.session import ensure_checkpoint_dir, join_path
 from parcelstar.sources.raw import Tables
@@ -45,7 +46,11 @@ def order_fingerprints(tables: Tables) -> DataFrame:
         return df.select("order_id", F.xxhash64(F.lit(name), *(F.col(f"`{c}`") for c in df.columns)).alias("hash"))
 
     people = tables.order_headers.select("order_id", "customer_id").join(tables.shoppers, "customer_id")
-    rows = (hashed(tables.order_headers, "order").union(hashed(tables.order_lines, "line"))
+    # Repeated products and sellers multiply fact rows, so their numbers count too.
+    lines = tables.order_lines
+    for table, key in (("catalog_products", "product_id"), ("merchants", "seller_id")):
+        lines = lookup_join(lines, tables[table].groupBy(key).agg(F.count(F.lit(1)).alias(f"{table}_rows")), key)
+    rows = (hashed(tables.order_headers, "order").union(hashed(lines, "line"))
             .union(hashed(tables.order_reviews, "review")).union(hashed(people, "customer")))
     return rows.groupBy("order_id").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias("fingerprint"))
 
