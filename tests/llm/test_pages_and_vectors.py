@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelstar.llm.page_text import extract_pages, main_text
-from parcelstar.llm.vector_search import nearest_vectors, segment_statistics
+from parcelstar.llm import vector_search
+from parcelstar.llm.vector_search import Cell, nearest_vectors, range_bounds, segment_statistics
 
 
 @pytest.mark.parametrize("html, text", [
@@ -50,9 +51,25 @@ def test_segment_statistics_bound_products():
     for segments in (1, 4, 16, 64):
         s = segment_statistics(x, segments)
         assert (s @ s.T >= x @ x.T - 1e-6).all()
+        assert (range_bounds(s, s[:20].min(0)[None], s[:20].max(0)[None]) >= (x @ x[:20].T).max(1)[:, None] - 1e-6).all()
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+def test_bounds_spare_most_products_of_clustered_vectors():
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(0, 40, (30, 8)), 8, axis=1)[rng.integers(0, 30, 3000)] + rng.normal(0, 2, (3000, 64))
+    x, ids = np.floor(x), np.arange(3000)
+    cell, exact = Cell(x, ids), x[:200] @ x.T
+    exact[ids[:200], ids[:200]] = -np.inf
+    floors = np.sort(exact, axis=1)[:, -20]
+    q, v, score = cell.best(x[:200], ids[:200], floors, 20)
+    assert (np.bincount(q) == 20).all() and (score.reshape(200, 20) == -np.sort(-exact, axis=1)[:, :20]).all()
+    assert cell.multiplied < 0.2 * exact.size
+
+
+@pytest.mark.parametrize("rows, held", [(4096, 1 << 22), (50, 400)])  # one cell, and many that are split
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, rows, held):
+    monkeypatch.setattr(vector_search, "_CELL_ROWS", rows)
+    monkeypatch.setattr(vector_search, "_HELD", held)
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=12).round(1) for i in range(0, 900)}
     vectors |= {i: vectors[3] for i in range(900, 960)}  # ties
@@ -66,3 +83,10 @@ def test_nearest_vectors_equal_brute_force(spark):
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(found) == sorted(expected)
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_different_vectors_of_one_id_all_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2.0, 1.0]), (1, [1.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0, k=1, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2), (0, 1, 1, 3)]
