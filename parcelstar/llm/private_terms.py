@@ -28,6 +28,9 @@ from parcelstar.llm.words import distinct, word_hashes
 
 #: Words as ``word_hashes`` divides them without punctuation.
 _WORD = re.compile("[0-9A-Za-z\u00c0-\u1fff\u2080-\u2fff\u3040-\ufeff\uff10-\uff19\uff21-\U0010ffff]+")
+#: Telling words are looked for by the first bits of their hashes, the others aside.
+_START_BITS = 20
+_REST = np.uint64(64 - _START_BITS)
 _SENTENCE_END = re.compile(r"(?<=[.?!])\s+|\n\s*\n")
 
 
@@ -83,17 +86,42 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"word": pa.array(words.view(np.int64)), "held": pa.array(counts.astype(np.int64))})
 
 
-def _mark(telling: np.ndarray):
-    """Spans by form and those of telling words (sorted hashes), for each row."""
+def _starting(starts: np.ndarray) -> np.ndarray:
+    """A quick test for words that aren't telling: which starts of hashes occur."""
+    maybe = np.zeros(1 << _START_BITS, bool)
+    maybe[starts] = True
+    return maybe
+
+
+def _likely_words(starts: np.ndarray):
+    """The distinct words of each text whose hashes start like that of a telling word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maybe = _starting(starts)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                hashes, first = word_hashes(part.column("text"), plain=True)
+                likely = [distinct(h[maybe[h >> _REST]]) for h in np.split(hashes, first[1:-1])]
+                owners = pa.array(np.repeat(np.arange(len(part)), [len(w) for w in likely]))
+                yield pa.record_batch({"text_key": part.column("text_key").take(owners), "word": pa.array(np.concatenate(likely).view(np.int64))})
+    return run
+
+
+def _mark(telling: np.ndarray | None):
+    """Spans by form and those of telling words (hashes), for each row. Without ``telling``,
+    each row brings the telling words of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = np.zeros(1 << 20, bool)  # a quick test for other words
-        maybe[telling >> np.uint64(44)] = True
+        maybe = None if telling is None else _starting(telling >> _REST)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 hashes, first = word_hashes(part.column("text"), plain=True)
-                hits = np.flatnonzero(maybe[hashes >> np.uint64(44)])
-                hits = hits[np.isin(hashes[hits], telling)]
+                if telling is None:
+                    own = [np.array(words or [], np.int64).view(np.uint64) for words in part.column("telling").to_pylist()]
+                    hits = np.flatnonzero(np.concatenate([np.isin(h, words) for h, words in zip(np.split(hashes, first[1:-1]), own)]))
+                else:
+                    hits = np.flatnonzero(maybe[hashes >> _REST])
+                    hits = hits[np.isin(hashes[hits], telling)]
                 cuts = np.searchsorted(hits, first)
                 rows = []
                 for i, (doc_id, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())):
@@ -117,7 +145,7 @@ _MARKED = pa.schema([("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kin
                      ("base", pa.string()), ("spans", pa.string())])
 
 
-def personal_spans(documents: DataFrame, share: float = 0.5, support: int = 2) -> DataFrame:
+def personal_spans(documents: DataFrame, share: float = 0.5, support: int = 2, held_words: int = 1_000_000) -> DataFrame:
     """One row per input row: ``doc_id``; ``n_email``, ``n_ip``, ``n_card``, ``n_phone``;
     ``base``, the spans found by form; and ``spans``, those and every occurrence of
     telling words outside them (kind ``term``). Spans read ``kind:start:end`` in code points, end
@@ -126,8 +154,9 @@ def personal_spans(documents: DataFrame, share: float = 0.5, support: int = 2) -
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A word is
     telling if it stands in a sentence with the same value in at least ``support`` documents
     and in at least ``share`` of all that hold it. A null or empty text has no spans.
-    Repeated rows each get their result and count as so many documents. Each
-    executor holds the telling words, at 8 bytes each.
+    Repeated rows each get their result and count as so many documents. An
+    empty table gives an empty result. Up to ``held_words`` telling words are held by each
+    task, at 8 bytes each; more of them are joined with the words of the texts instead, with the same result.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     companions = settled(rows.select("text").mapInArrow(_companions, "values array<long>, words array<long>"))
@@ -138,9 +167,16 @@ def personal_spans(documents: DataFrame, share: float = 0.5, support: int = 2) -
                          .groupBy("word").agg(F.max("together").alias("together")))
     held = (rows.mapInArrow(_document_counts, "word long, held long").join(sized(candidates.select("word")), "word", "left_semi")
             .groupBy("word").agg(F.sum("held").alias("held")))
-    telling = candidates.join(held, "word").where(F.col("together") >= share * F.col("held")).select("word").toArrow()
-    words = np.sort(telling.column("word").to_numpy().astype(np.int64).view(np.uint64))
-    return rows.mapInArrow(_mark(words), "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string")
+    telling = settled(candidates.join(held, "word").where(F.col("together") >= share * F.col("held")).select("word"))
+    marked = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
+    if telling.count() <= held_words:
+        words = telling.toArrow().column("word").to_numpy().astype(np.int64).view(np.uint64)
+        return rows.mapInArrow(_mark(np.sort(words)), marked)
+    starts = telling.select(F.shiftrightunsigned("word", int(_REST)).alias("start")).distinct().toArrow().column("start").to_numpy()
+    keyed = rows.withColumn("text_key", F.sha2("text", 256))
+    own = (keyed.mapInArrow(_likely_words(starts), "text_key string, word long").join(telling, "word", "left_semi")
+           .groupBy("text_key").agg(F.collect_set("word").alias("telling")))
+    return keyed.join(own, "text_key", "left").select("doc_id", "text", "telling").mapInArrow(_mark(None), marked)
 
 
 @F.pandas_udf(StringType())

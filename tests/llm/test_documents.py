@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from parcelstar.llm import personal_data
 from parcelstar.llm.contamination import find_leaks, without_leaks
 from parcelstar.llm.license_rules import license_scan
 from parcelstar.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -245,6 +246,36 @@ def test_personal_data_and_telling_words(spark):
     assert [r[0] for r in clean.select(redacted("text", "spans")).collect()] == ["write to <email> <term> today", None]
 
 
+def test_base_spans_equal_the_plain_patterns():
+    """Spans by form against the patterns, tried from left to right, on texts of random pieces."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(s: str) -> str:
+        return re.sub("[^0-9]", "", s)
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15)}
+    rng = random.Random(6)
+    pieces = ["a", "é", "@", ".", "-", " ", "+", "(", ")", "%", "\n", "1", "25", "256", "0.0", "4111 1111 1111 1111", "5500-0000-0000-0004",
+              "jo@x.y", "+1 988 555", "10.0.0.1", "\u0663"]  # made-up fragments of contacts
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
+        expected = {kind: [m.span() for m in re.finditer(pattern, text) if right(m.group())] for kind, (pattern, right) in plain.items()}
+        assert {kind: list(spans) for kind, spans in personal_data.find(text).items()} == expected, text
+
+
+def test_many_telling_words_are_joined_with_the_same_result(spark, documents):
+    people = [(f"{n}@mail.example.com", f"Mx{n}") for n in ("ada", "bob", "cyd")]  # made-up contacts
+    rows = [(i, f"{name} reads {mail} on day {i}. Ask {name}!") for i, (mail, name) in enumerate(people * 3)] + [(50, people[0][1]), (50, people[0][1]), (51, ""), (52, None)]
+    table = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    held, joined = (sorted(map(tuple, personal_spans(table, held_words=n).collect()), key=repr) for n in (1_000_000, 0))
+    assert held == joined and sum("term" in r[-1] for r in held) >= 11
+    assert all(personal_spans(table.limit(0), held_words=n).count() == 0 for n in (10, -1))
+
+
 def test_telling_words_are_marked_everywhere(spark):
     mail = "jo.doe@mail.example.com"  # a made-up contact
     rows = [(1, f"Zebulon, of the office in town, reads {mail} daily. Zebulon's in."), (2, f"For Zebulon in the town office of ours: {mail}"),
