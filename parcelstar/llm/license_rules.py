@@ -1,7 +1,7 @@
 """Find licences in texts by their sentences.
 
 A text becomes a sequence of identifiers: it is cut into sentences, each is
-normalised and looked up among the known sentences, and unknown ones fall away.
+normalised, freed of names and looked up among the known sentences, and unknown ones fall away.
 A rule is an ordered run of identifiers. Rules are tried in turn, and what one
 has matched is no longer there for the next, so a three-clause text isn't also
 reported as a two-clause one. All of this happens inside the row by SQL
@@ -15,13 +15,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.llm.license_sentences import RULES, SENTENCES
+from parcelstar.llm.license_sentences import RULES, SENTENCES, SLOTS
 
-#: A sentence ends at white space after its last mark, but not inside "v. 2.0". In the first reading a line
+#: A sentence ends at white space after its last mark, but not inside "v. 2.0", after
+#: "SPDX-License-Identifier:" or after a company's "Inc.". In the first reading a line
 #: break ends it too (notices often stand under unfinished text), in the second it
 #: doesn't (notices are often wrapped), but a line without letters and digits does, as
 #: between the paragraphs of a comment.
-_END = r"(?<=[.:;!?])(?<![^A-Za-z][vV]\.)\s+"
+_END = r"(?<=[.:;!?])(?<![^A-Za-z][vV]\.)(?<!-Identifier:)(?<! (?:Inc|Ltd|Corp|Co)\.)\s+"
 _LINES = _END + r"|[\r\n]+"
 _WRAPPED = _END + r"|\n[^\p{L}\p{N}\n]*\n"
 
@@ -29,9 +30,10 @@ _WRAPPED = _END + r"|\n[^\p{L}\p{N}\n]*\n"
 def _identifiers(text: Column, ends: str, sentences: Mapping[str, str]) -> Column:
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     longest, shortest = max(map(len, sentences)), min(map(len, sentences))
-    # Normalising can shorten a sentence, by marks and line prefixes, but never lengthen it.
-    likely = F.filter(F.split(text, ends), lambda s: F.length(s).between(shortest, 2 * longest))
-    plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    # Normalising shortens a sentence, by marks, line prefixes and names; only a plus sign grows, by 8 characters.
+    likely = F.filter(F.split(text, ends), lambda s: F.length(s).between(shortest - 8, 2 * longest))
+    plain = F.transform(likely, lambda s: F.regexp_replace(F.trim(F.regexp_replace(
+        F.replace(F.lower(s), F.lit("+"), F.lit(" or later ")), "[^a-z0-9]+", " ")), SLOTS, ""))
     return F.array_compact(F.transform(plain, lambda s: F.element_at(known, s)))
 
 
@@ -58,7 +60,8 @@ def license_scan(documents: DataFrame, sentences: Mapping[str, str] = SENTENCES,
     an empty array if none) and ``sentence_ids`` (the known sentences met).
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A null
-    or empty text has no licence. Repeated rows each get their result.
+    or empty text has no licence. Repeated rows each get their result, and an empty
+    table gives an empty one.
     """
     read = documents.select(
         "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(

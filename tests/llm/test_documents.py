@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from parcelstar.llm import personal_data
 from parcelstar.llm.contamination import find_leaks, without_leaks
 from parcelstar.llm.license_rules import license_scan
+from parcelstar.llm.license_sentences import RULES, SENTENCES
 from parcelstar.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from parcelstar.llm.private_terms import personal_spans, redacted
 from parcelstar.llm.source_mix import mix_sources, mixed_documents
@@ -156,6 +157,54 @@ def test_official_headers_are_found_plain_and_in_comments(spark):
     assert {r["doc_id"]: r["licenses"] for r in license_scan(rows).collect()} == {f"{n} {m}": [n] for n, m in texts}
 
 
+def test_names_tags_and_titles_of_licenses(spark):
+    gnu = ("Lamp {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} General Public License as "
+           "published by the Free Software Foundation, either version {3} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+           "following disclaimer in the documentation and/or other materials provided with the distribution.\n* Neither the name of {} nor the "
+           "names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.")
+    title = "  GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Everyone may copy it.\n\n"
+    cases = {  # made-up names of programs and companies
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"], "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: GPL-2.0\n": ["GPL-2.0-only"], "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT OR Apache-2.0"],
+        gnu.format("two", ":", "Lesser", "2.1"): ["LGPL-2.1-or-later"], gnu.format("", ",", "Affero", "3"): ["AGPL-3.0-or-later"],
+        bsd.format("Lamps, Inc."): ["BSD-3-Clause"], bsd.format("the University"): ["BSD-3-Clause"], title: ["GPL-3.0-only"],
+        title + "How to Apply These Terms to Your New Programs\n\n" + gnu.format("", ":", "", "3"): ["GPL-3.0-only"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "   Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n": ["Apache-2.0"],
+        "The library is distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "SPDX-License-Identifier: Lamp-1.0": [], "Lamp is free software you can use.": []}
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in license_scan(rows).collect()}
+    assert found == dict(enumerate(cases.values()))
+    assert license_scan(rows.limit(0)).count() == 0
+
+
+def test_licenses_equal_a_plain_matcher(spark):
+    """Random sequences of known and unknown sentences against the rules, applied one by one."""
+    rng, names = random.Random(8), {i: s for s, i in SENTENCES.items()}
+    pieces = [*(i for _, run in RULES for i in run), None]
+    rows, expected = [], []
+    for n in range(400):
+        run = [i for _ in range(rng.randint(0, 3)) for i in rng.choice(RULES)[1]] + rng.choices(pieces, k=rng.randint(0, 4))
+        rows.append((n, "\n".join(names.get(i, "an unknown sentence stands here") for i in run)))
+        left, licenses = [i for i in run if i], set()
+        for name, ids in RULES:
+            at = 0
+            while at + len(ids) <= len(left):
+                if left[at:at + len(ids)] == ids:
+                    left[at:at + len(ids)] = ["|"]
+                    licenses.add(name)
+                at += 1
+        expected.append(sorted(licenses))
+    found = {r["doc_id"]: r["licenses"] for r in license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(expected))
+
+
 def test_token_files_round_trip(spark, documents, texts, nothing, tokenizer_dir):
     path = table_path(documents, "test-tokens")
     write_token_files(documents, f"{tokenizer_dir}/word_bpe_49k.json", path)
