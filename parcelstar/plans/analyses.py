@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from parcelstar.functions.blank import blank_plus
 from parcelstar.functions.delivery import day_count, is_delivered_order, is_late
@@ -23,6 +23,12 @@ ROUTE = ["seller_state", "customer_state"]
 
 # ------------------------------------------------------------- promises
 
+def reaches_percent(orders: Column, group: WindowSpec, percent: float) -> Column:
+    """Whether ``percent`` of a group's orders take at most this row's ``days``; ``orders`` counts those that take just as many."""
+    reached = F.sum(orders).over(group.orderBy("days"))
+    return reached * 100 >= F.lit(str(percent)).cast("decimal(9,6)") * F.sum(orders).over(group)
+
+
 def promise_days(star: DataFrame, on_time_percent: float = 95) -> DataFrame:
     """For each route the days that it should promise so that ``on_time_percent`` of its orders arrive in time.
 
@@ -33,11 +39,9 @@ def promise_days(star: DataFrame, on_time_percent: float = 95) -> DataFrame:
         F.max(day_count(F.col("delivered_ts"), F.col("purchase_ts"))).alias("days"), F.max(day_count(F.col("estimated_ts"), F.col("purchase_ts"))).alias("promised"))
     counts = orders.groupBy(*ROUTE, "days").agg(
         F.count(F.lit(1)).alias("n"), F.sum("promised").alias("promised"), F.count("promised").alias("with_promise"))
-    route = Window.partitionBy(*ROUTE)
     # Orders without a purchase time have no number of days; they can't be promised any.
-    reached = F.sum(F.when(F.col("days").isNotNull(), F.col("n"))).over(route.orderBy("days"))
-    timed = F.sum(F.when(F.col("days").isNotNull(), F.col("n"))).over(route)
-    enough = reached * 100 >= F.lit(str(on_time_percent)).cast("decimal(9,6)") * timed
+    timed = F.when(F.col("days").isNotNull(), F.col("n"))
+    enough = reaches_percent(timed, Window.partitionBy(*ROUTE), on_time_percent)
     return (counts.withColumn("needed", F.when(F.col("days").isNotNull() & enough, F.col("days"))).groupBy(*ROUTE).agg(
         F.sum("n").alias("total_orders"), F.try_divide(F.sum("promised"), F.sum("with_promise")).alias("avg_promised_days"),
         F.min("needed").alias("needed_days")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from parcelstar.plans import analyses as a
-from parcelstar.plans import address_history, jobs, stored_keys
+from parcelstar.plans import address_history, cities, jobs, stored_keys, transit_history
 from parcelstar.plans import quality_sql as q
 from parcelstar.plans import report_sql as r
 from parcelstar.plans import warehouse_sql as w
@@ -88,6 +88,9 @@ CASES = [
     (a.overdue_open_orders, a.OVERDUE_OPEN_ORDERS_SQL),
     (a.seller_late_vs_expected, a.SELLER_LATE_VS_EXPECTED_SQL),
     (a.order_backlog_by_day, a.ORDER_BACKLOG_BY_DAY_SQL),
+    (cities.unite_city_spellings, cities.CITY_SPELLINGS_SQL),
+    (transit_history.promise_backtest_by_month, transit_history.PROMISE_BACKTEST_SQL),
+    (transit_history.slow_transit_period_by_state, transit_history.SLOW_TRANSIT_PERIOD_SQL),
     (stream_jobs.stream_orders_to_fact, r.STREAMED_FACT_SQL),
     (stream_jobs.stream_daily_late_rate, r.DAILY_LATE_RATE_SQL),
     (stream_jobs.stream_review_impact, r.REVIEW_IMPACT_SQL),
