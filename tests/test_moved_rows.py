@@ -31,3 +31,13 @@ def test_small_dimensions_join_after_orders_and_lines_have_met(spark, small_dir)
     depth = {name: min(line.index("Join") for line in plan if "Join" in line and name in line)
              for name in ("seller_id#", "customer_zip#", "order_id#")}
     assert max(depth["seller_id#"], depth["customer_zip#"]) < depth["order_id#"]
+
+
+def test_customer_keys_need_one_shuffle(spark, monkeypatch):
+    from parcelstar.operators import dimensions
+
+    monkeypatch.setattr(dimensions, "with_surrogate_key", lambda df, name, order_by: df.orderBy(*order_by))
+    people = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "customer_unique_id string")
+    keyed = dimensions.dim_customer(people)
+    assert _plan(keyed).count("Exchange ") == 1
+    assert [r.customer_nk for r in keyed.collect()] == ["a", "b"]
