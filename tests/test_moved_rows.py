@@ -41,3 +41,11 @@ def test_customer_keys_need_one_shuffle(spark, monkeypatch):
     keyed = dimensions.dim_customer(people)
     assert _plan(keyed).count("Exchange ") == 1
     assert [r.customer_nk for r in keyed.collect()] == ["a", "b"]
+
+
+def test_repeat_purchases_move_compact_customer_ids(spark):
+    from parcelstar.plans.reports import repeat_purchase_after_late
+
+    star = spark.createDataFrame([], "order_nk string, customer_nk string, purchase_ts timestamp_ntz, is_late boolean")
+    assert "hashpartitioning(customer_nk" not in repeat_purchase_after_late(star)._jdf.queryExecution().sparkPlan().toString() \
+        + _plan(repeat_purchase_after_late(star.repartition(3)))
