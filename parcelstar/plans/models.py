@@ -27,12 +27,19 @@ from parcelstar.functions.delivery import day_count
 from parcelstar.operators.dimensions import merge_category_column
 from parcelstar.operators.joins import broadcast_if_small
 from parcelstar.plans.warehouse import warehouse_for
+from parcelstar.session import ensure_checkpoint_dir
 
 CUTOFF = "2018-05-01"
 VALIDATION_MONTHS = 2
 SEED = 17
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, since fitting reads it many times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def order_features(star: DataFrame) -> DataFrame:
     """One row per order: label columns and the facts known at purchase time."""
     return star.groupBy("order_nk").agg(
@@ -268,6 +275,7 @@ def delivery_zones(profile: DataFrame, zones: int = 12, max_iter: int = 100) ->
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="zone", k=zones, maxIter=max_iter,
                     tol=1e-6, seed=SEED)
+    profile = _settled(profile)
     fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(profile)
     return fitted.transform(profile).select(
         "zip_code", F.col("zone").cast("int").alias("zone"), "latitude", "longitude", "orders",

@@ -49,3 +49,24 @@ def test_repeat_purchases_move_compact_customer_ids(spark):
     star = spark.createDataFrame([], "order_nk string, customer_nk string, purchase_ts timestamp_ntz, is_late boolean")
     assert "hashpartitioning(customer_nk" not in repeat_purchase_after_late(star)._jdf.queryExecution().sparkPlan().toString() \
         + _plan(repeat_purchase_after_late(star.repartition(3)))
+
+
+def _counted(df, rows_read):
+    """``df``, adding the rows that are read from it to an accumulator."""
+    def run(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(run, df.schema)
+
+
+def test_delivery_zones_compute_their_input_once(spark):
+    from parcelstar.plans.models import delivery_zones
+
+    profile = spark.range(60).select(
+        F.col("id").cast("int").alias("zip_code"), (F.col("id") % 7).cast("double").alias("latitude"),
+        (F.col("id") % 5).cast("double").alias("longitude"), F.lit(1).alias("orders"),
+        (F.col("id") % 3).cast("double").alias("avg_transit_days"))
+    read = spark.sparkContext.accumulator(0)
+    assert len(delivery_zones(_counted(profile, read), zones=3).collect()) == 60
+    assert read.value <= 2 * 60  # a checkpoint may read its rows twice
