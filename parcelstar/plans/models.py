@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -83,12 +83,12 @@ def _with_rates(df: DataFrame, train: DataFrame) -> DataFrame:
     """
     prior = train.agg(F.avg("label")).collect()[0][0] or 0.0
     plain = train.groupBy("customer_state").agg(F.avg("label").alias("state_late_rate"))
-    out = df.join(broadcast_if_small(plain), "customer_state", "left") \
+    out = df.join(broadcast_if_small(_settled(plain)), "customer_state", "left") \
         .fillna({"state_late_rate": prior})
     for key, name in (("seller_state", "seller_state_rate"), ("main_seller", "seller_late_rate"),
                       ("category", "category_late_rate")):
         rates = _rate_table(train, key, name, prior)
-        out = out.join(broadcast_if_small(rates), key, "left").fillna({name: prior})
+        out = out.join(broadcast_if_small(_settled(rates)), key, "left").fillna({name: prior})
     return _logits(out)
 
 
@@ -110,11 +110,13 @@ def _with_earlier_rates(train: DataFrame) -> DataFrame:
     for key, name, weight in (("customer_state", "state_late_rate", 0.0), ("seller_state", "seller_state_rate", 20.0),
                               ("main_seller", "seller_late_rate", 20.0), ("category", "category_late_rate", 20.0)):
         rate = F.try_divide(F.col("_late") + F.col("_prior") * weight, F.col("_n") + weight)
-        out = (out.join(broadcast_if_small(earlier(key)), [key, "_month"], "left")
+        out = (out.join(broadcast_if_small(_settled(earlier(key))), [key, "_month"], "left")
                .withColumn(name, F.coalesce(rate, "_prior")).drop("_n", "_late"))
     return _logits(out)
 
 
+_CLASSIFIER_ORDERS = ["order_nk", "purchase_ts", "label", "customer_state", "seller_state", "main_seller", "category",
+                      "promised_days", "items", "freight_total", "sellers"]
 _RATE_COLUMNS = ["state_late_rate", "seller_state_rate", "seller_late_rate", "category_late_rate"]
 _CLASSIFIER_INPUTS = [f"{c}_logit" for c in _RATE_COLUMNS] + [
     "promised_days", "items", "log_freight", "sellers"]
@@ -140,6 +142,11 @@ def _late_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, model])
 
 
+def _fitted(train: DataFrame) -> PipelineModel:
+    """The pipeline fitted to training orders with the rates of earlier months."""
+    return _late_pipeline().fit(_settled(_with_earlier_rates(train).select("label", *_CLASSIFIER_INPUTS)))
+
+
 def _auc(df: DataFrame, score: str) -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label",
                                               metricName="areaUnderROC")
@@ -175,6 +182,7 @@ def late_probability(orders: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     it reorders only orders of the same state. The refinement is kept when it
     ranks the last training months better than the state rate alone.
     """
+    orders = _settled(orders.select(*_CLASSIFIER_ORDERS))
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = orders.where(F.col("purchase_ts") < cut)
     test = orders.where(F.col("purchase_ts") >= cut)
@@ -186,15 +194,16 @@ def late_probability(orders: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     if (fit_part.select("label").distinct().count() == 2
             and valid_part.select("label").distinct().count() == 2):
         width = _tie_width(fit_part)
-        fitted = _late_pipeline().fit(_with_earlier_rates(fit_part))
-        scored = fitted.transform(_with_rates(valid_part, fit_part)).withColumn(
-            "refined", _refined(F.col("state_late_rate"), vector_to_array("probability")[1], width))
+        fitted = _fitted(fit_part)
+        scored = _settled(fitted.transform(_with_rates(valid_part, fit_part)).select(
+            "label", "state_late_rate",
+            _refined(F.col("state_late_rate"), vector_to_array("probability")[1], width).alias("refined")))
         refine = _auc(scored, "refined") > _auc(scored, "state_late_rate")
 
     test_ready = _with_rates(test, train)
     if refine:
         width = _tie_width(train)
-        fitted = _late_pipeline().fit(_with_earlier_rates(train))
+        fitted = _fitted(train)
         result = fitted.transform(test_ready).withColumn(
             "late_probability",
             _refined(F.col("state_late_rate"), vector_to_array("probability")[1], width))

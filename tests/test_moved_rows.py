@@ -70,3 +70,13 @@ def test_delivery_zones_compute_their_input_once(spark):
     read = spark.sparkContext.accumulator(0)
     assert len(delivery_zones(_counted(profile, read), zones=3).collect()) == 60
     assert read.value <= 2 * 60  # a checkpoint may read its rows twice
+
+
+def test_late_probability_computes_its_orders_once(spark, small_dir):
+    from parcelstar.plans.models import late_probability, order_features
+    from parcelstar.plans.warehouse import warehouse_for
+
+    orders = order_features(warehouse_for(spark, small_dir).star)
+    read = spark.sparkContext.accumulator(0)
+    late_probability(_counted(orders, read)).collect()
+    assert 0 < read.value <= 2 * orders.count()
