@@ -80,3 +80,11 @@ def test_late_probability_computes_its_orders_once(spark, small_dir):
     read = spark.sparkContext.accumulator(0)
     late_probability(_counted(orders, read)).collect()
     assert 0 < read.value <= 2 * orders.count()
+
+
+def test_seller_estimates_keep_sketches_that_grow(spark, small_dir):
+    from parcelstar.plans import jobs
+
+    # A fixed-size sketch takes the same memory for a seller with one order as for the largest.
+    plan = _plan(jobs.approx_orders_by_seller(spark, small_dir))
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
