@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstar.operators.fact import star_for_orders
+from parcelstar.functions.ids import packed_id, unpacked_id
+from parcelstar.operators.fact import build_star, star_for_orders
 from parcelstar.operators.joins import lookup_join
 from parcelstar.plans.warehouse import Warehouse
 from parcelstar.session import ensure_checkpoint_dir, join_path
@@ -41,18 +42,31 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def order_fingerprints(tables: Tables) -> DataFrame:
-    """(order_id, fingerprint) over all rows that make an order's fact rows."""
-    def hashed(df: DataFrame, name: str) -> DataFrame:
-        return df.select("order_id", F.xxhash64(F.lit(name), *(F.col(f"`{c}`") for c in df.columns)).alias("hash"))
+    """(order_id, fingerprint) over all rows that make an order's fact rows.
 
-    people = tables.order_headers.select("order_id", "customer_id").join(tables.shoppers, "customer_id")
+    Rows are hashed where they are read, so that only keys and hashes move.
+    """
+    def hashed(df: DataFrame, name: str, *keys: str) -> DataFrame:
+        return df.select(*keys, F.xxhash64(F.lit(name), *(F.col(f"`{c}`") for c in df.columns)).alias("hash"))
+
+    def by_order(df: DataFrame) -> DataFrame:
+        return df.select(packed_id(F.col("order_id")).alias("order_id"), "hash")
+
+    def packed(df: DataFrame, key: str) -> DataFrame:
+        return df.withColumn(key, packed_id(F.col(key)))
+
+    customers = packed(hashed(tables.shoppers, "customer", "customer_id"), "customer_id")
+    people = packed(tables.order_headers.select("order_id", "customer_id"), "customer_id").join(customers, "customer_id")
     # Repeated products and sellers multiply fact rows, so their numbers count too.
-    lines = tables.order_lines
+    lines = hashed(tables.order_lines, "line", "order_id", "product_id", "seller_id")
     for table, key in (("catalog_products", "product_id"), ("merchants", "seller_id")):
-        lines = lookup_join(lines, tables[table].groupBy(key).agg(F.count(F.lit(1)).alias(f"{table}_rows")), key)
-    rows = (hashed(tables.order_headers, "order").union(hashed(lines, "line"))
-            .union(hashed(tables.order_reviews, "review")).union(hashed(people, "customer")))
-    return rows.groupBy("order_id").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias("fingerprint"))
+        repeats = packed(tables[table].select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        lines = (lookup_join(packed(lines, key), repeats, key)
+                 .withColumn("hash", F.xxhash64("hash", F.lit(table), "rows")).drop(key, "rows"))
+    rows = (by_order(hashed(tables.order_headers, "order", "order_id")).union(by_order(lines))
+            .union(by_order(hashed(tables.order_reviews, "review", "order_id"))).union(by_order(people)))
+    return (rows.groupBy("order_id").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias("fingerprint"))
+            .select(unpacked_id(F.col("order_id")).alias("order_id"), "fingerprint"))
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -67,18 +81,22 @@ def _commit(spark: SparkSession, root: str, fingerprints: str) -> None:
         .parquet(join_path(root, "_commits"))
 
 
-def _replace_orders(spark: SparkSession, warehouse: Warehouse, fact_dir: str, touched: DataFrame) -> None:
-    """Rebuild the fact rows of ``touched`` orders (order_id) and put them in place of the old ones."""
+def _replace_orders(spark: SparkSession, warehouse: Warehouse, fact_dir: str, touched: DataFrame, every: bool) -> None:
+    """Rebuild the fact rows of ``touched`` orders (order_id) and put them in place of the old ones.
+
+    ``every`` tells that no order of the input is untouched, so nothing needs narrowing.
+    """
     t = warehouse.tables
-    star = star_for_orders(t.order_headers.join(touched, "order_id", "left_semi"), t.order_lines,
-                           t.order_reviews, t.shoppers, warehouse.dims)
+    build, orders = ((build_star, t.order_headers) if every
+                     else (star_for_orders, t.order_headers.join(touched, "order_id", "left_semi")))
+    star = build(orders, t.order_lines, t.order_reviews, t.shoppers, warehouse.dims)
     rebuilt = (star.select(*STREAMED_FACT_COLUMNS, "customer_nk", "seller_nk", "purchase_ts")
                .withColumn(PARTITION, F.coalesce(F.date_format("purchase_ts", "yyyyMMdd").cast("int"), F.lit(0))))
-    ensure_checkpoint_dir(spark)
-    rebuilt = rebuilt.checkpoint(eager=True)
     existing = read_batches(spark, fact_dir)
     content = rebuilt
     if existing is not None:
+        ensure_checkpoint_dir(spark)
+        rebuilt = rebuilt.checkpoint(eager=True)
         names = touched.withColumnRenamed("order_id", "order_nk")
         days = rebuilt.select(PARTITION).union(existing.join(names, "order_nk", "left_semi").select(PARTITION)).distinct()
         kept = existing.join(days, PARTITION, "left_semi").join(names, "order_nk", "left_anti").where("order_nk is not null")
@@ -102,7 +120,7 @@ def upsert(spark: SparkSession, warehouse: Warehouse, root: str) -> DataFrame:
         touched = (current.join(before, "order_id", "full")
                    .where(~F.col("fingerprint").eqNullSafe(F.col("before"))).select("order_id"))
     if not touched.isEmpty():
-        _replace_orders(spark, warehouse, fact_dir, touched)
+        _replace_orders(spark, warehouse, fact_dir, touched, every=seen is None)
     _commit(spark, root, path)
     result = read_batches(spark, fact_dir)
     return warehouse.star.limit(0) if result is None else result.where("order_nk is not null")

@@ -23,7 +23,7 @@ from parcelstar.functions.blank import blank_plus, nullif_zero, ratio
 from parcelstar.functions.delivery import is_delivered_order, is_late, missed_sla
 from parcelstar.operators.fact import star_for_orders
 from parcelstar.plans import reports
-from parcelstar.plans.warehouse import Warehouse, warehouse_for
+from parcelstar.plans.warehouse import Warehouse, build_frames, warehouse_for
 from parcelstar.session import dataset_root, join_path
 from parcelstar.sources.raw import read_staging
 from parcelstar.streaming.sources import (
@@ -274,4 +274,5 @@ def stream_seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 def incremental_fact_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     from parcelstar.streaming.incremental import upsert
     root = join_path(dataset_root(spark, raw_dir), "incremental_fact")
-    return upsert(spark, warehouse_for(spark, raw_dir), root).select(*STREAMED_FACT_COLUMNS)
+    # Touched orders need the dimensions, but not a star of the whole history.
+    return upsert(spark, build_frames(spark, read_staging(spark, raw_dir)), root).select(*STREAMED_FACT_COLUMNS)

@@ -88,3 +88,15 @@ def test_seller_estimates_keep_sketches_that_grow(spark, small_dir):
     # A fixed-size sketch takes the same memory for a seller with one order as for the largest.
     plan = _plan(jobs.approx_orders_by_seller(spark, small_dir))
     assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
+def test_upsert_builds_no_star_of_the_whole_history(spark, small_dir, monkeypatch):
+    from parcelstar.plans import warehouse
+    from parcelstar.streaming import jobs
+
+    def refuse(*args):
+        raise AssertionError("the whole star was written")
+
+    warehouse.clear_warehouse_cache()
+    monkeypatch.setattr(warehouse, "materialize_star", refuse)
+    assert jobs.incremental_fact_upsert(spark, small_dir).count() > 0
